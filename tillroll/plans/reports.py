@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, clean, profile, sales, star, stock_items
+from tillroll.operators import approx, checks, clean, profile, sales, star, stock_items
 from tillroll.sources import tables
 
 
@@ -141,6 +141,16 @@ def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.customer_country_conflicts(dim_customers(spark, tables_dir))
 
 
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared primary keys of the star tables: NULL keys, repeats, surplus rows."""
+    return checks.check_primary_keys(star.star_tables(clean_lines(spark, tables_dir)))
+
+
+def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star-table text values longer than the declared 255 characters."""
+    return checks.check_lengths(star.star_tables(clean_lines(spark, tables_dir)))
+
+
 # Sales reports on clean lines.
 
 
