@@ -24,7 +24,23 @@ LENIENT_PATTERN = "^(\\d+)/(\\d+)/(\\d+) +(\\d+):(\\d+)"
 STRICT_PATTERN = "^(\\d{1,2})/(\\d{1,2})/(\\d{4}) (\\d{1,2}):(\\d{2})$"
 
 
-def _from_prefix(prefix: Column) -> Column:
+def date_prefix(column: Column | str, lenient: bool = True, trimmed: bool = False) -> Column:
+    """The part of the text a rule reads (month/day/year hour:minute), or ''.
+
+    This is the rule's only regex. Splitting it from :func:`from_prefix`
+    lets a plan compute the match once per row and derive the timestamp
+    from the matched text.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    if not lenient:
+        return F.regexp_extract(c, STRICT_PATTERN, 0)
+    if not trimmed:
+        c = F.ltrim(c, F.lit(LEADING_SPACE))
+    return F.regexp_extract(c, LENIENT_PATTERN, 0)
+
+
+def from_prefix(prefix: Column) -> Column:
+    """The timestamp of text matched by :func:`date_prefix`; NULL for '' or an impossible time."""
     # ``prefix`` is '' or text matched by one of the patterns above:
     # month/day/year, spaces, hour:minute. Plain substring splits then
     # pull out the five numbers, so the regex runs once per row.
@@ -46,14 +62,12 @@ def _from_prefix(prefix: Column) -> Column:
 
 def parse_lenient(column: Column | str) -> Column:
     """Parse invoice-date text by the lenient rule into ``timestamp_ntz``."""
-    c = F.col(column) if isinstance(column, str) else column
-    return _from_prefix(F.regexp_extract(F.ltrim(c, F.lit(LEADING_SPACE)), LENIENT_PATTERN, 0))
+    return from_prefix(date_prefix(column, lenient=True))
 
 
 def parse_strict(column: Column | str) -> Column:
     """Parse invoice-date text by the strict rule into ``timestamp_ntz``."""
-    c = F.col(column) if isinstance(column, str) else column
-    return _from_prefix(F.regexp_extract(c, STRICT_PATTERN, 0))
+    return from_prefix(date_prefix(column, lenient=False))
 
 
 def parse_invoice_date(column: Column | str, lenient: bool = True) -> Column:

@@ -13,12 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_invoice_date
+from tillroll.functions.dates import date_prefix, from_prefix, parse_invoice_date
 from tillroll.functions.text import trim_text
 from tillroll.schemas import KEY, TRANSACTION_COLUMNS, TRIMMED_COLUMNS
 
 # Name of the column that keeps the invoice date text exactly as delivered.
 RAW_DATE = "raw_invoice_date"
+_PREFIX = "_invoice_date_prefix"
+
+
+def _derive(pre: DataFrame, columns: list[Column]) -> DataFrame:
+    # The derived columns come out of a generator over one struct per row.
+    # Catalyst does not push filters through a generator, so later checks
+    # on these columns read them instead of re-evaluating the date parse
+    # once per filter term, and the regex in ``pre`` runs once per row.
+    return pre.select(F.inline(F.array(F.struct(*columns))))
 
 
 def normalise(raw: DataFrame, lenient: bool = True, keep_raw_date: bool = False) -> DataFrame:
@@ -28,17 +37,26 @@ def normalise(raw: DataFrame, lenient: bool = True, keep_raw_date: bool = False)
     unchanged. With ``keep_raw_date`` the delivered date text is kept in
     ``raw_invoice_date``.
     """
-    cols: list[Column] = []
+    first: list[Column] = []
     for name in raw.columns:
         if name == "InvoiceDate":
             if keep_raw_date:
-                cols.append(F.col(name).alias(RAW_DATE))
-            cols.append(parse_invoice_date(trim_text(name), lenient=lenient).alias(name))
+                first.append(F.col(name).alias(RAW_DATE))
+            first.append(date_prefix(trim_text(name), lenient=lenient, trimmed=True).alias(_PREFIX))
         elif name in TRIMMED_COLUMNS:
-            cols.append(trim_text(name).alias(name))
+            first.append(trim_text(name).alias(name))
+        else:
+            first.append(F.col(name))
+    pre = raw.select(*first)
+    out: list[Column] = []
+    for name in raw.columns:
+        if name == "InvoiceDate":
+            if keep_raw_date:
+                out.append(F.col(RAW_DATE))
+            out.append(from_prefix(F.col(_PREFIX)).alias(name))
         else:
-            cols.append(F.col(name))
-    return raw.select(*cols)
+            out.append(F.col(name))
+    return _derive(pre, out)
 
 
 def has_key(key: Sequence[str] = KEY) -> Column:
@@ -55,19 +73,6 @@ def missing_key_columns(key: Sequence[str] = KEY) -> Column:
     return F.filter(flags, lambda x: x.isNotNull())
 
 
-def passes_key_check(key: Sequence[str] = KEY) -> Column:
-    """True when cleaning keeps the raw row: no key column is NULL once checked."""
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & checked_key_column(k).isNotNull()
-    return cond
-
-
-def kept_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Normalised lines that carry every key column, before dedup."""
-    return normalise(raw).filter(has_key(key))
-
-
 def checked_key_column(name: str) -> Column:
     """A key column as cleaning sees it: trimmed, and the date parsed."""
     if name == "InvoiceDate":
@@ -77,24 +82,39 @@ def checked_key_column(name: str) -> Column:
     return F.col(name)
 
 
+def with_reasons(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Raw rows as delivered plus ``reasons``: key columns NULL once checked.
+
+    A row is kept by cleaning exactly when its ``reasons`` list is empty.
+    """
+    checked = {}
+    first: list[Column] = [F.col(c) for c in raw.columns]
+    for k in key:
+        alias = f"_checked_{k}"
+        if k == "InvoiceDate":
+            first.append(date_prefix(trim_text(k), trimmed=True).alias(alias))
+            checked[k] = from_prefix(F.col(alias))
+        else:
+            first.append(checked_key_column(k).alias(alias))
+            checked[k] = F.col(alias)
+    reasons = F.filter(
+        F.array(*[F.when(checked[k].isNull(), F.lit(k)) for k in key]), lambda x: x.isNotNull()
+    )
+    return _derive(raw.select(*first), [*[F.col(c) for c in raw.columns], reasons.alias("reasons")])
+
+
+def kept_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Normalised lines that carry every key column, before dedup."""
+    return normalise(raw).filter(has_key(key))
+
+
 def rejected_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Lines that cleaning rejects, with the delivered text and the failing keys.
 
     Columns: the input columns as delivered, then ``reasons``, the names of
     the key columns that are NULL after trimming and date parsing.
     """
-    delivered = [F.col(c) for c in raw.columns]
-    checked = [checked_key_column(c).alias(c) for c in key]
-    flagged = raw.select(*delivered, F.struct(*checked).alias("_checked"))
-    reasons = F.filter(
-        F.array(*[F.when(F.col("_checked")[k].isNull(), F.lit(k)) for k in key]),
-        lambda x: x.isNotNull(),
-    )
-    return (
-        flagged.withColumn("reasons", reasons)
-        .filter(F.size("reasons") > 0)
-        .drop("_checked")
-    )
+    return with_reasons(raw, key).filter(F.size("reasons") > 0)
 
 
 def first_row_order(columns: Sequence[str] = ("Description", "UnitPrice", "Country")) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_lenient, parse_strict
 from tillroll.functions.text import trim_text
-from tillroll.operators.clean import kept_lines, missing_key_columns, passes_key_check, rejected_lines
+from tillroll.operators.clean import kept_lines, missing_key_columns, rejected_lines, with_reasons
 from tillroll.schemas import KEY
 
 
@@ -153,13 +153,12 @@ def clean_accounting(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """
     checked = kept_lines(raw.select(*key, "src_file", "src_line"), key)
     files = (
-        raw.select(*key, "src_file", "src_line")
-        .withColumn("_kept", passes_key_check(key))
+        with_reasons(raw.select(*key, "src_file", "src_line"), key)
         .groupBy("src_file")
         .agg(
             F.count("*").alias("raw_rows"),
             F.count_distinct("src_line").alias("distinct_lines"),
-            F.count_if(~F.col("_kept")).alias("rejected_rows"),
+            F.count_if(F.size("reasons") > 0).alias("rejected_rows"),
         )
     )
     firsts = first_keys_per_file(checked, key)

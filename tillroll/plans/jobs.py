@@ -205,19 +205,31 @@ DERBY_URL = "jdbc:derby:memory:tillroll;create=true"
 DERBY_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
-def publish_jdbc(tables_out: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Overwrite each table in the database, then count what it holds."""
+def publish_jdbc(
+    tables_out: dict[str, DataFrame],
+    url: str,
+    properties: dict[str, str] | None = None,
+    doubles_as_text: bool = False,
+) -> DataFrame:
+    """Overwrite each table in the database, then count what it holds.
+
+    ``doubles_as_text`` stores double columns as their exact decimal text
+    and casts them back on read, for databases (such as Derby) whose DOUBLE
+    cannot hold NaN.
+    """
     spark = next(iter(tables_out.values())).sparkSession
+    counts = []
     for name, df in tables_out.items():
-        jdbc.write_jdbc(df, url, name, properties)
-    counts = [(name, jdbc.read_jdbc(spark, url, name, properties).count()) for name in tables_out]
+        jdbc.write_jdbc(df, url, name, properties, doubles_as_text=doubles_as_text)
+        back = jdbc.read_jdbc(spark, url, name, properties, schema=df.schema if doubles_as_text else None)
+        counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def publish_jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star tables to an in-process database and count them back."""
     clean_lines = clean.clean_lines(tables.invoice_lines(spark, tables_dir))
-    return publish_jdbc(star.star_tables(clean_lines), DERBY_URL, DERBY_PROPERTIES)
+    return publish_jdbc(star.star_tables(clean_lines), DERBY_URL, DERBY_PROPERTIES, doubles_as_text=True)
 
 
 def stock_item_append(spark: SparkSession, tables_dir: str) -> DataFrame:
