@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_lenient, parse_strict
 from tillroll.functions.text import trim_text
-from tillroll.operators.clean import kept_lines, missing_key_columns, rejected_lines, with_reasons
+from tillroll.operators.clean import kept_lines, missing_key_columns, normalise, rejected_lines, with_reasons
 from tillroll.schemas import KEY
 
 
@@ -189,16 +189,19 @@ def cross_file_duplicates(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame
 def late_lines(raw: DataFrame, min_days: int = 1) -> DataFrame:
     """Lines whose invoice day is at least ``min_days`` before their file's day.
 
-    The file day is the ``YYYY-MM-DD`` date in the last part of ``src_file``.
+    The file day is the ``YYYY-MM-DD`` date in the last part of ``src_file``;
+    the invoice day comes from the cleaning date rule, and ``InvoiceNo`` is
+    reported as delivered. Identical repeats of a line are listed once.
     """
+    delivered = raw.select("src_file", "src_line", F.col("InvoiceNo").alias("_delivered_no"), "InvoiceDate")
+    parsed = normalise(delivered)
     last_part = F.substring_index("src_file", "/", -1)
     file_day = F.try_to_date(F.regexp_extract(last_part, "(\\d{4}-\\d{2}-\\d{2})", 1), "yyyy-MM-dd")
-    invoice_day = F.to_date(parse_lenient(trim_text("InvoiceDate")))
-    lines = raw.select(
+    lines = parsed.select(
         "src_file",
         "src_line",
-        "InvoiceNo",
-        invoice_day.alias("invoice_day"),
+        F.col("_delivered_no").alias("InvoiceNo"),
+        F.to_date("InvoiceDate").alias("invoice_day"),
         file_day.alias("file_day"),
     ).withColumn("days_late", F.datediff("file_day", "invoice_day"))
     return lines.filter(F.col("days_late") >= F.lit(min_days)).distinct()
