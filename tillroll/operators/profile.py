@@ -96,16 +96,18 @@ def raw_violation_counts(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
         F.count_if(~raw_key_present(key)).alias("null_key_rows"),
         F.count_if(F.col("InvoiceDate").isNotNull() & parse_lenient(trimmed_date).isNull()).alias("bad_date_rows"),
     )
+    # One scalar subquery carries all three key-group figures, so the
+    # grouping of kept rows runs once.
     stats = key_group_stats(kept_lines(raw.select(*key)), key)
-    kept_total = F.col("groups") + F.col("surplus_rows")
+    kept = stats.select(F.struct("groups", "duplicate_groups", "surplus_rows")).scalar()
     return raw_side.select(
         "total_rows",
         "null_key_rows",
         "bad_date_rows",
-        (F.col("total_rows") - stats.select(kept_total).scalar()).alias("rejected_rows"),
-        stats.select("duplicate_groups").scalar().alias("duplicate_groups"),
-        stats.select("surplus_rows").scalar().alias("surplus_rows"),
-        stats.select("groups").scalar().alias("clean_rows"),
+        (F.col("total_rows") - kept["groups"] - kept["surplus_rows"]).alias("rejected_rows"),
+        kept["duplicate_groups"].alias("duplicate_groups"),
+        kept["surplus_rows"].alias("surplus_rows"),
+        kept["groups"].alias("clean_rows"),
     )
 
 
