@@ -104,8 +104,13 @@ def with_reasons(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 
 
 def kept_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Normalised lines that carry every key column, before dedup."""
-    return normalise(raw).filter(has_key(key))
+    """Normalised lines that carry every key column, before dedup.
+
+    A raw NULL in a key column always rejects the line, so that cheap test
+    runs first, where Spark pushes it into the scan; the full check on the
+    trimmed and parsed values follows.
+    """
+    return normalise(raw.filter(has_key(key))).filter(has_key(key))
 
 
 def rejected_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

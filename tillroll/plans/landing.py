@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import checks, clean, star
 from tillroll.schemas import CUSTOMERS_TABLE, STOCK_TABLE
 from tillroll.sources import archives, tables
-from tillroll.workspace import work_path
+from tillroll.workspace import reuse, work_path
 
 
 def ingest(spark: SparkSession, archives_df: DataFrame, quarantine_path: str) -> DataFrame:
@@ -43,9 +43,11 @@ def new_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_lines(accepted)
 
 
-def new_lines_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_lines_orphans(spark: SparkSession, tables_dir: str, clean_lines: DataFrame | None = None) -> DataFrame:
     """New archive lines whose product or customer is missing from the dimensions."""
-    published = star.star_tables(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+    if clean_lines is None:
+        clean_lines = clean.clean_lines(tables.invoice_lines(spark, tables_dir))
+    published = star.star_tables(clean_lines)
     return checks.orphans(
         new_clean_lines(spark, tables_dir),
         {
@@ -60,10 +62,10 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the gate rows block a publish; the other rows report.
     """
-    clean_lines = clean.clean_lines(tables.invoice_lines(spark, tables_dir))
+    clean_lines = reuse(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
     star_tables = star.star_tables(clean_lines)
     gates = checks.validate_transactions(clean_lines)
     keys = checks.primary_key_report(checks.check_primary_keys(star_tables))
     lengths = checks.length_report(checks.check_lengths(star_tables))
-    orphans = checks.orphan_report(new_lines_orphans(spark, tables_dir))
+    orphans = checks.orphan_report(new_lines_orphans(spark, tables_dir, clean_lines))
     return gates.unionByName(keys).unionByName(lengths).unionByName(orphans)

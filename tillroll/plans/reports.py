@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, checks, clean, profile, sales, star, stock_items
 from tillroll.sources import tables
+from tillroll.workspace import reuse
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_lines(raw_lines(spark, tables_dir))
 
 
+def reused_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines written once to the shared checkpoint folder, for reports that use them often."""
+    return reuse(clean_lines(spark, tables_dir))
+
+
 def kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.kept_lines(raw_lines(spark, tables_dir))
 
@@ -109,25 +115,25 @@ def stock_lookup(spark: SparkSession, tables_dir: str, code: str = "SHIP") -> Da
 
 def orders_with_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines with one description and price per product."""
-    lines = clean_lines(spark, tables_dir)
+    lines = reused_clean_lines(spark, tables_dir)
     return star.orders_with_stock(star.fact_orders(lines), star.dim_stock(lines))
 
 
 def orders_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines with one country per customer."""
-    lines = clean_lines(spark, tables_dir)
+    lines = reused_clean_lines(spark, tables_dir)
     return star.orders_with_customer(star.fact_orders(lines), star.dim_customers(lines))
 
 
 def orders_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stock code, its fact lines as one sorted list."""
-    lines = clean_lines(spark, tables_dir)
+    lines = reused_clean_lines(spark, tables_dir)
     return star.orders_by_product(star.fact_orders(lines), star.dim_stock(lines))
 
 
 def orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, their fact lines as one sorted list."""
-    lines = clean_lines(spark, tables_dir)
+    lines = reused_clean_lines(spark, tables_dir)
     return star.orders_by_customer(star.fact_orders(lines), star.dim_customers(lines))
 
 
@@ -143,12 +149,12 @@ def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared primary keys of the star tables: NULL keys, repeats, surplus rows."""
-    return checks.check_primary_keys(star.star_tables(clean_lines(spark, tables_dir)))
+    return checks.check_primary_keys(star.star_tables(reused_clean_lines(spark, tables_dir)))
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star-table text values longer than the declared 255 characters."""
-    return checks.check_lengths(star.star_tables(clean_lines(spark, tables_dir)))
+    return checks.check_lengths(star.star_tables(reused_clean_lines(spark, tables_dir)))
 
 
 # Sales reports on clean lines.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -38,3 +38,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def new_run_id() -> str:
     """A fresh identifier for one run's output folders."""
     return uuid.uuid4().hex[:12]
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For results a job uses several times: later uses read the checkpoint
+    instead of recomputing the lineage, and a lost executor costs a re-read.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
