@@ -114,3 +114,9 @@ def test_null_profile_counts_null_not_nan_or_empty(spark):
     df = raw(spark, [line(price=float("nan"), desc=""), line(desc=None, n=3)])
     before = {r["stage"]: r for r in profile.null_profile(df).collect()}["before"]
     assert before["UnitPrice"] == 0 and before["Description"] == 1
+
+
+def test_null_rows_keep_only_nulls(spark):
+    df = raw(spark, [line(cust=None), line(n=3), line(price=float("nan"), n=4)])
+    assert [r["src_line"] for r in profile.null_rows(df, "CustomerID").collect()] == [2]
+    assert profile.null_rows(df, "UnitPrice").count() == 0

@@ -51,6 +51,11 @@ def null_profile(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return agg.select(F.inline(F.array(before, after)))
 
 
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL (NaN and empty text are values)."""
+    return df.filter(F.col(column).isNull())
+
+
 def null_key_rows(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Raw lines with a NULL key column: one row per line and NULL column.
 
