@@ -18,7 +18,7 @@ from tillroll.operators import checks, clean, profile, star, stock_items
 from tillroll.schemas import KEY, RAW_COLUMNS, STAR_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import tables
-from tillroll.workspace import work_path
+from tillroll.workspace import reuse, work_path
 
 
 class AccountingError(RuntimeError):
@@ -203,6 +203,10 @@ def stock_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DERBY_URL = "jdbc:derby:memory:tillroll;create=true"
 DERBY_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+# The in-process database serialises concurrent inserts into one table, so
+# one writer per table is fastest there; a server database takes parallel
+# writers (leave ``writers`` unset).
+DERBY_WRITERS = 1
 
 
 def publish_jdbc(
@@ -210,6 +214,7 @@ def publish_jdbc(
     url: str,
     properties: dict[str, str] | None = None,
     doubles_as_text: bool = False,
+    writers: int | None = None,
 ) -> DataFrame:
     """Overwrite each table in the database, then count what it holds.
 
@@ -220,16 +225,22 @@ def publish_jdbc(
     spark = next(iter(tables_out.values())).sparkSession
     counts = []
     for name, df in tables_out.items():
-        jdbc.write_jdbc(df, url, name, properties, doubles_as_text=doubles_as_text)
+        jdbc.write_jdbc(df, url, name, properties, num_partitions=writers, doubles_as_text=doubles_as_text)
         back = jdbc.read_jdbc(spark, url, name, properties, schema=df.schema if doubles_as_text else None)
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def publish_jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the star tables to an in-process database and count them back."""
-    clean_lines = clean.clean_lines(tables.invoice_lines(spark, tables_dir))
-    return publish_jdbc(star.star_tables(clean_lines), DERBY_URL, DERBY_PROPERTIES, doubles_as_text=True)
+    """Publish the star tables to an in-process database and count them back.
+
+    The three tables come from one checkpoint of the clean lines, so the
+    single writer per table never narrows the cleaning itself.
+    """
+    clean_lines = reuse(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+    return publish_jdbc(
+        star.star_tables(clean_lines), DERBY_URL, DERBY_PROPERTIES, doubles_as_text=True, writers=DERBY_WRITERS
+    )
 
 
 def stock_item_append(spark: SparkSession, tables_dir: str) -> DataFrame:
