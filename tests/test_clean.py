@@ -69,10 +69,10 @@ def test_two_spellings_of_one_time_collapse(spark):
     assert len(out) == 1 and out[0]["InvoiceDate"] == dt.datetime(2026, 1, 2, 9, 5)
 
 
-def test_reference_order_keeps_both_spellings_and_bad_dates(spark):
+def test_raw_key_first_keeps_both_spellings_and_bad_dates(spark):
     df = raw(spark, [line(date="1/2/2026 9:05"), line(date="01/02/2026 09:05", n=3), line(date="junk", n=4),
                      line(inv="", n=5)])
-    out = clean.reference_order_clean(df).collect()
+    out = clean.raw_key_first_clean(df).collect()
     assert len(out) == 3
     assert sum(r["InvoiceDate"] is None for r in out) == 1
 

@@ -163,8 +163,8 @@ def clean_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return dedup_first(kept, key).select(*TRANSACTION_COLUMNS)
 
 
-def reference_order_clean(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The original cleaning order: key filter and dedup on raw text, then parse.
+def raw_key_first_clean(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Raw-key-first cleaning: key filter and dedup on the raw text, then parse.
 
     Rows with a NULL or empty raw key column are dropped and one row is kept
     per distinct raw key (compared exactly). Only then is the date parsed and

@@ -101,8 +101,8 @@ def clean_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.clean
 
 
-def run_reference_order_cleaning(raw: DataFrame, staged_path: str) -> tuple[DataFrame, dict, dict]:
-    """The original cleaning order: key filter, dedup on raw keys, then parse.
+def run_raw_key_first_cleaning(raw: DataFrame, staged_path: str) -> tuple[DataFrame, dict, dict]:
+    """Raw-key-first cleaning: key filter, dedup on raw keys, then parse.
 
     Writes the staged lines (replacing earlier output) and returns them read
     back, with the NULL profiles before and after the raw key filter.
@@ -113,16 +113,16 @@ def run_reference_order_cleaning(raw: DataFrame, staged_path: str) -> tuple[Data
     for k in ("InvoiceNo", "StockCode", "InvoiceDate"):
         present = present & (F.col(k) != F.lit(""))
     filtered, after = _profile_observation(observed.filter(present), "filtered_profile")
-    staged = clean.reference_order_clean(filtered.drop("src_file", "src_line"))
+    staged = clean.raw_key_first_clean(filtered.drop("src_file", "src_line"))
     staged.write.mode("overwrite").parquet(staged_path)
     out = raw.sparkSession.read.parquet(staged_path)
     return out, before.get, after.get
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning job in its original order; returns the staged lines."""
-    staged, _, _ = run_reference_order_cleaning(
-        tables.invoice_lines(spark, tables_dir), work_path(spark, "staged", "reference_order")
+    """Cleaning in raw-key-first order (filter and dedup before parsing); returns the staged lines."""
+    staged, _, _ = run_raw_key_first_cleaning(
+        tables.invoice_lines(spark, tables_dir), work_path(spark, "staged", "raw_key_first")
     )
     return staged
 
@@ -143,7 +143,7 @@ def validate_staged(staged: DataFrame, report_path: str | None = None, raise_on_
 
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate report for the staged lines of the original cleaning order.
+    """Gate report for the staged lines of raw-key-first cleaning.
 
     That order leaves NULL dates and repeated keys, so the gates fail here;
     the report is returned either way and the failure is the gate's verdict.

@@ -456,10 +456,10 @@ WITH {CLEAN_LINES}
 {_GATES_ON.format(src='clean')}
 """
 
-# The reference cleaning order: drop raw NULL or empty keys, one row per raw
+# Raw-key-first cleaning: drop raw NULL or empty keys, one row per raw
 # key, then trim and parse. Which row of a raw key survives does not change
 # the gate counts, since every key column is part of the raw key.
-REFERENCE_ORDER_STAGED = f"""
+RAW_KEY_FIRST_STAGED = f"""
 raw_kept AS (
   SELECT DISTINCT InvoiceNo, StockCode, Quantity, InvoiceDate, CustomerID FROM invoice_lines
   WHERE InvoiceNo IS NOT NULL AND InvoiceNo <> '' AND StockCode IS NOT NULL AND StockCode <> ''
@@ -472,7 +472,7 @@ staged AS (
 )"""
 
 VALIDATE_TRANSACTIONS = f"""
-WITH {REFERENCE_ORDER_STAGED}
+WITH {RAW_KEY_FIRST_STAGED}
 {_GATES_ON.format(src='staged')}
 """
 
