@@ -2,8 +2,9 @@
 
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor sees the same files and a lost
-executor never takes staged data with it. Only when a session has no
-checkpoint folder (a local test session) does this module create one.
+executor never takes staged data with it. Only a local session without a
+checkpoint folder gets one made for it; a cluster session without one is an
+error, because each executor would write to its own disk.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    master = spark.sparkContext.master
+    if master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors of {master} share")
     local = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
@@ -48,3 +52,14 @@ def reuse(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a folder of its own and read it from there.
+
+    Cuts the lineage like a checkpoint, and later reads keep column pruning
+    and pushed filters. ``name`` only makes the folder recognisable.
+    """
+    path = work_path(df.sparkSession, "staged", f"{name}-{new_run_id()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
