@@ -39,14 +39,11 @@ def components(edges: DataFrame) -> DataFrame:
         pairs = staged(small.union(low.select("node", F.col("low").alias("near"))).distinct(), "links")
 
 
-def local_components(n: int, u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """For nodes 0 to n-1 linked by u[i]-v[i], the smallest node reachable from each."""
-    low = np.arange(n)
+def merge_links(low: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Add the links u[i]-v[i] to ``low``, which holds the smallest node reachable from each node."""
     while len(u):
         a, b = low[u], low[v]
         apart = a != b
-        if not apart.any():
-            break
         u, v, a, b = u[apart], v[apart], a[apart], b[apart]
         np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(low, low[low]):

@@ -223,7 +223,7 @@ def linked(members: DataFrame, parts: DataFrame, make: Callable[[list[bytes]], S
     main = large.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("main"))
     large = large.join(main, "group").withColumn("outside", F.col("component") != F.col("main"))
     split = large.where("outside").select("group").distinct()
-    guests = large.where("outside").withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).cast("int"))
+    guests = large.where("outside").withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
     again = large.join(split, "group", "left_semi").unionByName(guests.where("part != home").drop("home"))
     return first.union(run(again))
 

@@ -9,9 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import near_copies as copies
+from tillroll.llm import quality as subwords
+from tillroll.llm import top_matches as matches
+from tillroll.llm import toxicity as class_models
+from tillroll.llm import vector_links as links
 from tillroll.sources.tables import read_table
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies or near-copies of an earlier one, over whole texts."""
     return copies.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings are near-duplicates of others with the same label."""
+    return links.vector_links(read_table(spark, tables_dir, "embeddings"))
+
+
+def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return matches.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled ones."""
+    return class_models.toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document's text is, learned from the labelled ones."""
+    return subwords.quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -84,3 +84,43 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
         stop = min(stop, len(column))
         yield row, stop, Words(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
         row = stop
+
+
+class Letters:
+    """The distinct words of some texts, letter by letter, each between two spaces.
+
+    ``word``: for each word of the texts, the number of its distinct word.
+    ``grams``: for each letter after the leading space, the last ``LETTERS``
+    bytes up to it as one integer (fewer near the start of the word), so a
+    shorter run of letters is its lower bytes. ``length``: how many bytes that
+    is. ``start``: the first entry of each distinct word.
+    """
+
+    LETTERS = 6
+
+    def __init__(self, words: Words, hashes: np.ndarray):
+        _, first, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        size = words.end[first] - words.start[first] + 1
+        self.start = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(self.start, size)
+        at = np.repeat(words.start[first], size) + place
+        letter = np.append(words.data, np.uint8(SPACE))[at]
+        letter[self.start + size - 1] = SPACE
+        self.grams = letter.astype(np.uint64)
+        for k in range(1, self.LETTERS):
+            before = np.zeros(len(letter), np.uint64)
+            before[k:] = letter[:-k]
+            before[place < k] = 0
+            before[place == k - 1] = SPACE
+            self.grams |= before << np.uint64(8 * k)
+        self.length = np.minimum(place + 2, self.LETTERS)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """Sums of per-letter values for each distinct word."""
+        return np.add.reduceat(values, self.start) if len(values) else np.zeros(0)
+
+
+def text_sums(words: Words, values: np.ndarray) -> np.ndarray:
+    """Sums of per-word values for each text; 0 for a text without words."""
+    total = np.concatenate([[0.0], np.cumsum(values)])
+    return total[words.first[1:]] - total[words.first[:-1]]
