@@ -19,4 +19,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_clas
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(fold() != 0)
     one, none = (known.where(F.col("label") == x).orderBy(F.xxhash64("doc_id")).limit(rows_per_class) for x in (1, 0))
-    return docs.select("doc_id", "text").join(one.union(none), "doc_id").select("text", "label", fold().cast("int").alias("fold"))
+    # at most 2 * rows_per_class pairs of numbers, so a broadcast stays small and texts need no shuffle
+    return docs.select("doc_id", "text").join(F.broadcast(one.union(none)), "doc_id").select("text", "label", fold().cast("int").alias("fold"))

@@ -41,9 +41,14 @@ class Table:
     """A lookup from runs of letters to numbers in a fixed number of slots; where two meet, the later one stays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.keys, self.values = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.float32)
-        slots = self._slots(keys)
-        self.keys[slots], self.values[slots] = keys, values
+        self.keys, self.values = keys, values
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
+        table = cls(np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.float32))
+        slots = cls._slots(keys)
+        table.keys[slots], table.values[slots] = keys, values
+        return table
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
@@ -66,7 +71,11 @@ def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class ClassModels:
     """The difference of both classes' log-probabilities for every run of letters."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, runs: Table, backoff: Table):
+        self.runs, self.backoff = runs, backoff
+
+    @classmethod
+    def counted(cls, grams: np.ndarray, counts: np.ndarray) -> ClassModels:
         """``counts``: one row for ordinary and one for toxic documents."""
         size = np.zeros(len(grams), int)
         for n in range(Letters.LETTERS):
@@ -91,8 +100,7 @@ class ClassModels:
             if n > SHARED:
                 rows.append((keys, np.log(chance[1] / chance[0])))
                 backoffs.append((contexts, np.log(back[1] / back[0])))
-        self.runs = Table(*(np.concatenate(x) for x in zip(*rows, strict=True)))
-        self.backoff = Table(*(np.concatenate(x) for x in zip(*backoffs, strict=True)))
+        return cls(*(Table.of(*(np.concatenate(x) for x in zip(*pairs, strict=True))) for pairs in (rows, backoffs)))
 
     def evidence(self, letters: Letters) -> np.ndarray:
         """Toxic minus ordinary log-likelihood of each distinct word."""
@@ -170,11 +178,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
     counts = counts.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     counts = counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_COUNT).toArrow()
     grams, *times = (counts[c].to_numpy() for c in ("gram", "ordinary", "toxic"))
-    models = spark.sparkContext.broadcast(ClassModels(grams.view(np.uint64), np.stack(times)))
+    models = ClassModels.counted(grams.view(np.uint64), np.stack(times))
+    shared = spark.sparkContext.broadcast([(t.keys, t.values) for t in (models.runs, models.backoff)])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = ClassModels(*(Table(*arrays) for arrays in shared.value))
         for batch in batches:
-            features = _features(batch.column("text"), models.value)
+            features = _features(batch.column("text"), models)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in features.T)], names=["key", *FEATURES])
 
     types = ", ".join(f"{c} double" for c in FEATURES)
