@@ -63,16 +63,21 @@ def test_orphans_skip_null_keys(spark):
                                                                                   ("StockCode", "2")]
 
 
-def test_failed_gate_leaves_published_tables_unchanged(spark, scratch_dir):
+def test_delivery_without_a_usable_row(spark, scratch_dir):
+    rows = [("1", None, "x", 1, "1/2/2026 3:04", 1.0, 1, "UK", "f", i) for i in range(3)]
+    run = jobs.run_cleaning(spark.createDataFrame(rows, RAW_SCHEMA), f"{scratch_dir}/clean", f"{scratch_dir}/rejected")
+    assert (run.input_rows, run.clean.count(), run.quarantine.count(), run.removed_duplicates) == (3, 0, 3, 0)
+
+
+def test_failed_gate_leaves_published_tables_unchanged(spark, scratch_dir, monkeypatch):
     folder = compare.tables_dir("sf0.001")
     root = os.path.join(scratch_dir, "refresh")
     raw = spark.read.parquet(os.path.join(folder, "invoice_lines.parquet"))
     jobs.full_refresh_job(spark, raw, root)
     before = {t: spark.table(t).count() for t in ("orders_table", "stock_table", "customers_table")}
-    # A schema that the gates reject: an extra column reaches the staged lines.
-    bad = raw.limit(10).withColumn("Quantity", F.lit(None).cast("int"))
-    with pytest.raises(Exception):
-        jobs.full_refresh_job(spark, bad.select(*RAW_SCHEMA.fieldNames()), root)
+    monkeypatch.setattr(checks, "schema_violations", lambda *_: 1)
+    with pytest.raises(checks.ValidationError):
+        jobs.full_refresh_job(spark, raw, root)
     after = {t: spark.table(t).count() for t in before}
     assert before == after
 
@@ -87,6 +92,7 @@ def test_star_load_repeatable_and_jdbc_not_doubled(spark, scratch_dir):
 
 def test_stock_append_adds_exactly_its_batch(spark):
     folder = compare.tables_dir("sf0.001")
-    accepted = jobs.stock_item_append(spark, folder)
-    clean_stock = star.dim_stock(jobs.clean.clean_lines(jobs.tables.invoice_lines(spark, folder)))
-    assert spark.table("stock_table").count() == clean_stock.count() + accepted.count()
+    first = jobs.stock_item_append(spark, folder).count()
+    before = spark.table("stock_table").count()
+    assert first > 0 and jobs.stock_item_append(spark, folder).count() == first
+    assert spark.table("stock_table").count() == before + first

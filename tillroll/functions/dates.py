@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # White space the lenient rule skips before the date.
 LEADING_SPACE = " \t\r\n"
 LENIENT_PATTERN = "^(\\d+)/(\\d+)/(\\d+) +(\\d+):(\\d+)"
-STRICT_PATTERN = "^(\\d{1,2})/(\\d{1,2})/(\\d{4}) (\\d{1,2}):(\\d{2})$"
+STRICT_PATTERN = "^(\\d{1,2})/(\\d{1,2})/(\\d{4}) (\\d{1,2}):(\\d{2})\\z"
 
 
 def date_prefix(column: Column | str, lenient: bool = True, trimmed: bool = False) -> Column:

@@ -20,6 +20,8 @@ from tillroll.schemas import KEY
 # bound for per-day customers is five standard deviations away, and small
 # counts are exact in the sketch's sparse mode.
 DISTINCT_RSD = 0.01
+# The line-key estimate is one number over all lines: five standard deviations stay within 2%.
+LINE_KEYS_RSD = 0.004
 
 # GK accuracy for quantiles: the rank error is at most n / accuracy, far
 # inside the 1% rank bound the price report promises.
@@ -57,7 +59,7 @@ def approx_frequent_products(clean: DataFrame, share: float = 0.01) -> DataFrame
     )
 
 
-def approx_distinct_line_keys(kept: DataFrame, key: Sequence[str] = KEY, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_line_keys(kept: DataFrame, key: Sequence[str] = KEY, rsd: float = LINE_KEYS_RSD) -> DataFrame:
     """Kept rows and an estimate of their distinct line keys, without a shuffle on the key."""
     return kept.agg(
         F.count("*").alias("kept_rows"),

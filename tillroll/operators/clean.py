@@ -139,6 +139,7 @@ def dedup_first(
     lines: DataFrame,
     key: Sequence[str] = KEY,
     order: Sequence[str] = ("Description", "UnitPrice", "Country"),
+    rows_as: str | None = None,
 ) -> DataFrame:
     """Keep one row per key: the first by ``order`` ascending with NULLs last.
 
@@ -146,12 +147,14 @@ def dedup_first(
     ever gathered into a list. Line keys rarely repeat, so a map-side
     partial aggregate would sort every row for almost no reduction: the
     lines are hash-partitioned on the key first and aggregated once after
-    that single shuffle.
+    that single shuffle. ``rows_as`` adds a column with each key's number of
+    rows.
     """
     carried = [c for c in lines.columns if c not in key]
     picked = F.min(F.struct(first_row_order(order).alias("o"), *[F.col(c) for c in carried]))
-    out = lines.repartition(*key).groupBy(*key).agg(picked.alias("_first"))
-    return out.select(*key, *[F.col("_first")[c].alias(c) for c in carried])
+    out = lines.repartition(*key).groupBy(*key).agg(picked.alias("_first"), F.count("*").alias("_rows"))
+    counted = [F.col("_rows").alias(rows_as)] if rows_as else []
+    return out.select(*key, *[F.col("_first")[c].alias(c) for c in carried], *counted)
 
 
 def clean_lines(raw: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import checks, clean, profile, star, stock_items
 from tillroll.schemas import KEY, RAW_COLUMNS, STAR_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import tables
-from tillroll.workspace import reuse, work_path
+from tillroll.workspace import new_run_id, reuse, work_path
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A folder of this run's own, so that runs at the same time never overwrite each other."""
+    return work_path(spark, "runs", new_run_id(), name)
 
 
 class AccountingError(RuntimeError):
@@ -39,48 +44,46 @@ class CleaningRun:
     removed_duplicates: int
 
 
-def _profile_observation(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *profile.null_counts(df))
-    return observed, obs
+def _null_profile(df: DataFrame) -> dict:
+    """Rows and NULLs per column."""
+    return df.agg(F.count("*").alias("rows"), *profile.null_counts(df)).first().asDict()
+
+
+#: Column of the staged files that counts the delivered rows of each line key.
+ROWS_OF_KEY = "rows_of_key"
 
 
 def run_cleaning(raw: DataFrame, staged_path: str, quarantine_path: str) -> CleaningRun:
     """Clean raw lines into a staged table and quarantine the rejected rows.
 
-    The null profiles before and after the key filter are observed while
-    the staged table is written, so they cost no extra pass. The quarantine
-    keeps every rejected row as delivered with its failing key columns. The
-    run checks that input rows equal clean plus rejected plus removed
-    duplicates and raises :class:`AccountingError` otherwise.
+    The quarantine keeps every rejected row as delivered with its failing key
+    columns. All counts come from the input and the written tables, so task
+    retries cannot distort them. The run checks that input rows equal clean plus
+    rejected plus removed duplicates and raises :class:`AccountingError`
+    otherwise.
     """
     spark = raw.sparkSession
     lines = raw.select(*[c for c in RAW_COLUMNS if c in raw.columns])
-    observed_raw, before = _profile_observation(lines, "raw_profile")
-    kept = clean.kept_lines(observed_raw)
-    observed_kept, after = _profile_observation(kept, "kept_profile")
-    clean_out = clean.dedup_first(observed_kept.drop("src_file", "src_line")).select(*TRANSACTION_COLUMNS)
-    clean_out.write.mode("overwrite").parquet(staged_path)
-
-    quarantined_obs = Observation("quarantine")
-    rejected = clean.rejected_lines(lines).observe(quarantined_obs, F.count(F.lit(1)).alias("rows"))
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-
-    staged = spark.read.parquet(staged_path)
-    clean_rows = staged.count()
-    before_m, after_m = before.get, after.get
-    rejected_rows = quarantined_obs.get["rows"]
-    input_rows = before_m["rows"]
-    removed = after_m["rows"] - clean_rows
+    kept = clean.kept_lines(lines).drop("src_file", "src_line")
+    columns = [*TRANSACTION_COLUMNS, ROWS_OF_KEY]
+    clean.dedup_first(kept, rows_as=ROWS_OF_KEY).select(*columns).write.mode("overwrite").parquet(staged_path)
+    clean.rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+
+    staged, quarantine = spark.read.parquet(staged_path), spark.read.parquet(quarantine_path)
+    clean_rows, removed = staged.agg(F.count("*"), F.coalesce(F.sum(F.col(ROWS_OF_KEY) - 1), F.lit(0))).first()
+    before, rejected = _null_profile(lines), _null_profile(quarantine.select(*lines.columns))
+    after = {c: 0 if c in KEY else n - rejected[c] for c, n in before.items()}
+    input_rows, rejected_rows = before.pop("rows"), rejected["rows"]
+    after.pop("rows")
     if input_rows != clean_rows + rejected_rows + removed:
         raise AccountingError(
             f"{input_rows} input rows != {clean_rows} clean + {rejected_rows} rejected + {removed} removed"
         )
     return CleaningRun(
-        clean=staged,
-        quarantine=spark.read.parquet(quarantine_path),
-        null_profile_before={k: v for k, v in before_m.items() if k != "rows"},
-        null_profile_after={k: v for k, v in after_m.items() if k != "rows"},
+        clean=staged.select(*TRANSACTION_COLUMNS),
+        quarantine=quarantine,
+        null_profile_before=before,
+        null_profile_after=after,
         input_rows=input_rows,
         clean_rows=clean_rows,
         rejected_rows=rejected_rows,
@@ -95,8 +98,8 @@ def clean_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = run_cleaning(
         tables.invoice_lines(spark, tables_dir),
-        work_path(spark, "staged", "clean_lines"),
-        work_path(spark, "quarantine", "invoice_lines"),
+        run_path(spark, "clean_lines"),
+        run_path(spark, "quarantine"),
     )
     return run.clean
 
@@ -108,21 +111,20 @@ def run_raw_key_first_cleaning(raw: DataFrame, staged_path: str) -> tuple[DataFr
     back, with the NULL profiles before and after the raw key filter.
     """
     lines = raw.select(*[c for c in RAW_COLUMNS if c in raw.columns])
-    observed, before = _profile_observation(lines, "raw_profile")
     present = profile.raw_key_present(KEY)
     for k in ("InvoiceNo", "StockCode", "InvoiceDate"):
         present = present & (F.col(k) != F.lit(""))
-    filtered, after = _profile_observation(observed.filter(present), "filtered_profile")
+    filtered = lines.filter(present)
     staged = clean.raw_key_first_clean(filtered.drop("src_file", "src_line"))
     staged.write.mode("overwrite").parquet(staged_path)
     out = raw.sparkSession.read.parquet(staged_path)
-    return out, before.get, after.get
+    return out, _null_profile(lines), _null_profile(filtered)
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning in raw-key-first order (filter and dedup before parsing); returns the staged lines."""
     staged, _, _ = run_raw_key_first_cleaning(
-        tables.invoice_lines(spark, tables_dir), work_path(spark, "staged", "raw_key_first")
+        tables.invoice_lines(spark, tables_dir), run_path(spark, "raw_key_first")
     )
     return staged
 
@@ -149,7 +151,7 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     the report is returned either way and the failure is the gate's verdict.
     """
     staged = clean_transactions(spark, tables_dir)
-    report_path = work_path(spark, "reports", "validate_transactions")
+    report_path = run_path(spark, "gate_report")
     try:
         return validate_staged(staged, report_path)
     except checks.ValidationError:
@@ -175,8 +177,9 @@ def full_refresh_job(spark: SparkSession, raw: DataFrame, root: str, database: s
 
     Returns the gate report. A failed gate raises before any table changes.
     """
-    run = run_cleaning(raw, f"{root}/staged/clean_lines", f"{root}/quarantine/invoice_lines")
-    report = validate_staged(run.clean, f"{root}/reports/full_refresh")
+    own = f"{root}/runs/{new_run_id()}"
+    run = run_cleaning(raw, f"{own}/clean_lines", f"{own}/quarantine")
+    report = validate_staged(run.clean, f"{own}/gate_report")
     load_star(spark, run.clean, f"{root}/published", database)
     return report
 
@@ -188,14 +191,14 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage clean lines as headerless CSV and read them back by position."""
-    path = work_path(spark, "staged", "clean_lines_csv")
+    path = run_path(spark, "clean_lines_csv")
     staging.write_staged_csv(clean.clean_lines(tables.invoice_lines(spark, tables_dir)), path)
     return staging.read_staged_csv(spark, path)
 
 
 def stock_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the stock table as one CSV file with a header and read it back."""
-    path = work_path(spark, "exports", "stock_pull_list")
+    path = run_path(spark, "stock_pull_list")
     stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
     export.export_csv(stock, path)
     return export.read_export(spark, path)
@@ -244,13 +247,15 @@ def publish_jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_item_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the stock table, append accepted API items, quarantine the rest.
+    """Append accepted API items to the published stock table, quarantine the rest.
 
-    Returns the accepted items. Existing stock rows are never changed.
+    Returns the accepted items. Existing stock rows, earlier appends included,
+    are never changed; only where no stock table exists yet is one built.
     """
-    root = work_path(spark, "stock_api")
-    stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
-    catalog.publish_tables(spark, {STOCK_TABLE: stock}, f"{root}/published")
+    if not spark.catalog.tableExists(STOCK_TABLE):
+        stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+        catalog.publish_tables(spark, {STOCK_TABLE: stock}, work_path(spark, "published"))
+    root = run_path(spark, "stock_api")
     submissions = tables.stock_submissions(spark, tables_dir)
     accepted = stock_items.accepted_items(submissions)
     accepted.write.mode("overwrite").parquet(f"{root}/accepted")

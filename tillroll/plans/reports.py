@@ -9,6 +9,7 @@ cleaning job does, so they always agree with the staged table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import approx, checks, clean, profile, sales, star, stock_items
 from tillroll.sources import tables
@@ -110,7 +111,8 @@ def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_lookup(spark: SparkSession, tables_dir: str, code: str = "SHIP") -> DataFrame:
     """The stock rows of one product code."""
-    return star.stock_lookup(dim_stock(spark, tables_dir), code)
+    raw = tables.invoice_lines(spark, tables_dir).where(F.col("StockCode").contains(code))
+    return star.stock_lookup(star.dim_stock(clean.clean_lines(raw)), code)
 
 
 def orders_with_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,12 +214,15 @@ def nonpositive_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lines(spark: SparkSession, tables_dir: str, customer: int = 14000) -> DataFrame:
     """Every clean line of one customer."""
-    return sales.customer_lines(clean_lines(spark, tables_dir), customer)
+    # customer and trimmed codes belong to the line key, so filtering first keeps the same rows
+    raw = tables.invoice_lines(spark, tables_dir).where(F.col("CustomerID") == customer)
+    return sales.customer_lines(clean.clean_lines(raw), customer)
 
 
 def invoice_lookup(spark: SparkSession, tables_dir: str, invoice: str = "500001") -> DataFrame:
     """Every clean line of one invoice."""
-    return sales.invoice_lookup(clean_lines(spark, tables_dir), invoice)
+    raw = tables.invoice_lines(spark, tables_dir).where(F.col("InvoiceNo").contains(invoice))
+    return sales.invoice_lookup(clean.clean_lines(raw), invoice)
 
 
 def stock_code_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

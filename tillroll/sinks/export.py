@@ -28,10 +28,10 @@ EXPORT_OPTIONS: dict[str, str] = {
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one CSV file holding ``df`` under a header line.
 
-    One file is the deliverable, so the rows pass through one writer task;
+    One file is the deliverable, so the finished rows pass through one writer task;
     the stock table has one row per product and price, not per sale.
     """
-    df.coalesce(1).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    df.repartition(1).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType = STOCK_ITEM_SCHEMA) -> DataFrame:

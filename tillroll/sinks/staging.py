@@ -20,6 +20,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 CSV_OPTIONS: dict[str, str] = {
     "header": "false",
     "sep": ",",
+    # stated, or the reader takes a carriage return inside the first value for it
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
