@@ -231,17 +231,18 @@ def linked(members: DataFrame, parts: DataFrame, make: Callable[[list[bytes]], S
 def near_copies(docs: DataFrame, threshold: float = 0.85, group_rows: int = GROUP_ROWS, group_items: int = GROUP_ITEMS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
-    ``docs`` has a unique ``doc_id`` and ``text``; other columns are ignored. A
-    null or empty text, or one without words, has no shingles and is linked with
-    nothing. ``component_id`` is the smallest doc_id that links reach, ``kept``
-    marks that document. An empty table gives an empty result.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null or
+    empty text, or one without words, has no shingles and is linked with nothing.
+    So is a row without doc_id, which is kept. Rows that repeat a doc_id are one
+    document and get one ``component_id``: the smallest doc_id that links reach.
+    ``kept`` marks that document. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     signatures = staged(docs.mapInArrow(_signatures, _SIGNATURE), "signatures")
     same_set = ["sum_one", "sum_two", "n_shingles"]
     filled = signatures.where("n_shingles > 0")
     first_of_set = filled.groupBy(same_set).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = staged(filled.join(first_of_set.where("copies > 1"), same_set).select("doc_id", "first").where("doc_id > first"), "copies")
+    copies = staged(filled.join(first_of_set.where("copies > 1"), same_set).where("doc_id > first").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
     unique = filled.join(copies, "doc_id", "left_anti")
 
     banded = unique.select("doc_id", F.explode("bands").alias("group"))
@@ -263,5 +264,5 @@ def near_copies(docs: DataFrame, threshold: float = 0.85, group_rows: int = GROU
         .withColumn("first", F.coalesce("first", "doc_id"))
         .join(sure.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

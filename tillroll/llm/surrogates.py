@@ -124,17 +124,22 @@ def distinct_draws(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; all rows and other columns stay as they are.
 
-    Needs a unique ``doc_id`` and ``text``. A text without personal data comes
-    back unchanged, a null text stays null, an empty table stays empty.
+    Needs ``doc_id`` and ``text``; rows without or with a repeated doc_id are
+    treated like any other. A text without personal data comes back unchanged, a
+    null text stays null, an empty table stays empty.
     """
-    found = staged(docs.select("doc_id", F.explode(F.array_distinct(entities(F.col("text")))).alias("entity")), "entities")
+    # one value has one surrogate everywhere, so texts that share a key do each other no harm
+    own_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("own")
+    found = staged(docs.select(own_key, F.explode(F.array_distinct(entities(F.col("text")))).alias("entity")), "entities")
     spelled = staged(described(found.select("entity").distinct()), "spellings")
     draws = distinct_draws(spelled.select("value", "kind").dropDuplicates(["value"]), key)
     surrogates = with_surrogates(spelled.join(draws.select("value", "attempt"), "value"), key).select("entity", "surrogate")
     pair = F.struct("entity", "surrogate")
-    own = found.join(staged(surrogates, "surrogates"), "entity").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(pair)).alias("surrogates_"))
-    joined = docs.join(own, "doc_id", "left").select(*(docs[c] for c in docs.columns), "surrogates_")
-    new = F.transform(entities(F.col("text")), lambda e: F.element_at("surrogates_", e))
-    between = F.split(F.col("text"), ENTITY, -1)
+    maps = found.join(staged(surrogates, "surrogates"), "entity").groupBy("own").agg(F.map_from_entries(F.collect_set(pair)).alias("surrogates"))
+    joined = docs.select(own_key, F.struct(*docs.columns).alias("row")).join(maps, "own", "left")
+    old = F.col("row")["text"]
+    new = F.transform(entities(old), lambda e: F.element_at("surrogates", e))
+    between = F.split(old, ENTITY, -1)
     text = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return joined.withColumn("text", F.when(F.col("surrogates_").isNotNull(), text).otherwise(F.col("text"))).drop("surrogates_")
+    text = F.when(F.col("surrogates").isNotNull(), text).otherwise(old)
+    return joined.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -56,16 +56,18 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int = CANDIDATES) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
-    Both have a unique ``vec_id`` and ``embedding``; other columns are ignored.
+    Both have ``vec_id`` and ``embedding``; other columns are ignored. Rows of
+    ``vectors`` that repeat a vec_id are matches of their own; of ``queries``
+    that repeat one, any single row is asked. Rows without vec_id take no part.
     Returns query_id, rank (from 1), vec_id and score: the inner product of
     floor(256 * x) over all components x. A query never matches its own vec_id.
     Equal scores rank by vec_id. Vectors that are null or hold null, non-finite
     or very large components (``LARGEST``) take no part; a shorter vector counts
     as filled up with zeros. Fewer than ``k`` candidates are all returned.
     """
-    usable = finite("embedding", LARGEST)
+    usable = finite("embedding", LARGEST) & F.col("vec_id").isNotNull()
     vectors = vectors.where(usable).select("vec_id", "embedding")
-    queries = queries.where(usable).select("vec_id", "embedding")
+    queries = queries.where(usable).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     parts = max(1, math.ceil(vectors.count() / candidates))
     blocks = max(1, math.ceil(queries.count() / QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

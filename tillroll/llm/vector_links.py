@@ -99,19 +99,19 @@ def _joined(one: dict, two: dict, axes: np.ndarray, cosine: float) -> pa.RecordB
 def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
-    ``vectors`` has a unique ``vec_id``, ``embedding`` and ``label``; other
-    columns are ignored. Vectors link if their labels are equal and their cosine
-    in double precision reaches ``cosine``. A null label and a vector that is
-    null, empty, zero, or holds null or non-finite components link with nothing,
-    and neither do vectors of different length. An empty table gives an empty
+    ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns are
+    ignored, and a repeated row counts as a vector of its own. Vectors link if
+    their labels are equal and their cosine in double precision reaches
+    ``cosine``. A null vec_id or label and a vector that is null, empty, zero, or
+    holds null or non-finite components link with nothing and are kept, and
+    vectors of different length do not link. An empty table gives an empty
     result.
     """
-    usable = finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+    usable = finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     valid = vectors.where(F.coalesce(usable, F.lit(False))).select("vec_id", "label", "embedding")
     merged = staged(valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
-    found = vectors.select("vec_id")
     if merged.isEmpty():
-        return found.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes, eps = _axes(merged), math.sqrt(max(1e-6, 2 - 2 * cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,13 +168,14 @@ def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     reached = components(links.select(F.col("vector").alias("u"), F.col("near").alias("v"))).withColumnRenamed("node", "first")
     counts = links.groupBy(F.col("vector").alias("first")).agg(F.sum("links").alias("links"))
     of_class = merged.join(counts, "first", "left").join(reached, "first", "left")
-    of_vector = valid.join(of_class, ["label", "embedding"]).select("vec_id", "first", "copies", "links", "component")
+    own = lambda c: F.when(F.col("vec_id").isNotNull(), F.col(c))
     return (
-        found.join(of_vector, "vec_id", "left")
+        vectors.select("vec_id", "label", "embedding")
+        .join(of_class, ["label", "embedding"], "left")
         .select(
             "vec_id",
-            (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-            F.coalesce("component", "first", "vec_id").alias("component_id"),
+            (F.coalesce(own("links"), F.lit(0)) + F.coalesce(own("copies"), F.lit(1)) - 1).alias("n_links"),
+            F.coalesce(own("component"), own("first"), "vec_id").alias("component_id"),
         )
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
