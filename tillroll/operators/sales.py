@@ -53,6 +53,14 @@ def product_sales(clean: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_group(clean: DataFrame) -> DataFrame:
+    """The daily, country and product totals as one table: report, group_value and the figures they share."""
+    figures = ("lines", "invoices", "customers", "units", "amount")
+    reports = [("daily_sales", "day", daily_sales), ("country_sales", "Country", country_sales), ("product_sales", "StockCode", product_sales)]
+    tables = [f(clean).select(F.lit(n).alias("report"), F.col(g).cast("string").alias("group_value"), *figures) for n, g, f in reports]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 def customer_summary(clean: DataFrame) -> DataFrame:
     """Per customer: first and last purchase, invoices, cancellations, lines, units, value."""
     cancel = starts_with_c("InvoiceNo")

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import checks, clean, profile, star, stock_items
-from tillroll.schemas import KEY, RAW_COLUMNS, STAR_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
+from tillroll.operators import checks, clean, profile, sales, star, stock_items
+from tillroll.schemas import KEY, RAW_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import tables
 from tillroll.workspace import new_run_id, reuse, work_path
@@ -104,6 +104,11 @@ def clean_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.clean
 
 
+def staged_clean_lines_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, country and product sales, all read from one staged clean table."""
+    return sales.sales_by_group(clean_and_quarantine(spark, tables_dir))
+
+
 def run_raw_key_first_cleaning(raw: DataFrame, staged_path: str) -> tuple[DataFrame, dict, dict]:
     """Raw-key-first cleaning: key filter, dedup on raw keys, then parse.
 
@@ -246,20 +251,40 @@ def publish_jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+STOCK_DERBY_URL = "jdbc:derby:memory:tillroll-stock;create=true"
+
+
+def database_stock_table(spark: SparkSession, tables_dir: str, parts: int = 8) -> DataFrame:
+    """Load the stock table into a database, insert accepted API items, read it all in ``parts`` pieces at once."""
+    stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+    items = stock_items.accepted_items(tables.stock_submissions(spark, tables_dir)).select(*stock.columns)
+    for rows, append in ((stock, False), (items, True)):
+        jdbc.write_jdbc(
+            rows, STOCK_DERBY_URL, STOCK_TABLE, DERBY_PROPERTIES,
+            num_partitions=DERBY_WRITERS, doubles_as_text=True, append=append, piece_column="piece",
+        )
+    return jdbc.read_jdbc(spark, STOCK_DERBY_URL, STOCK_TABLE, DERBY_PROPERTIES, stock.schema, "piece", parts)
+
+
+def ensure_stock_table(spark: SparkSession, tables_dir: str) -> None:
+    """Build and publish the stock table where none exists yet."""
+    if not spark.catalog.tableExists(STOCK_TABLE):
+        stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+        catalog.publish_tables(spark, {STOCK_TABLE: stock}, work_path(spark, "published"))
+
+
 def stock_item_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted API items to the published stock table, quarantine the rest.
 
     Returns the accepted items. Existing stock rows, earlier appends included,
     are never changed; only where no stock table exists yet is one built.
     """
-    if not spark.catalog.tableExists(STOCK_TABLE):
-        stock = star.dim_stock(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
-        catalog.publish_tables(spark, {STOCK_TABLE: stock}, work_path(spark, "published"))
+    ensure_stock_table(spark, tables_dir)
     root = run_path(spark, "stock_api")
     submissions = tables.stock_submissions(spark, tables_dir)
     accepted = stock_items.accepted_items(submissions)
     accepted.write.mode("overwrite").parquet(f"{root}/accepted")
     accepted = spark.read.parquet(f"{root}/accepted")
     stock_items.rejected_requests(submissions).write.mode("overwrite").parquet(f"{root}/rejected")
-    catalog.append_rows(spark, accepted.select(*STAR_COLUMNS[STOCK_TABLE]), STOCK_TABLE)
+    catalog.append_rows(spark, accepted, STOCK_TABLE, part=f"batch-{new_run_id()}")
     return accepted

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import checks, clean, star
+from tillroll.operators import checks, clean, profile, star
+from tillroll.plans import jobs
 from tillroll.schemas import CUSTOMERS_TABLE, STOCK_TABLE
 from tillroll.sources import archives, tables
-from tillroll.workspace import reuse, work_path
+from tillroll.workspace import new_run_id, reuse, staged, work_path
 
 
 def ingest(spark: SparkSession, archives_df: DataFrame, quarantine_path: str) -> DataFrame:
@@ -26,6 +28,38 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, tables.landing_archives(spark, tables_dir), work_path(spark, "quarantine", "archives"))
 
 
+def refresh_from_archives(spark: SparkSession, archives_df: DataFrame, root: str, database: str | None = None) -> DataFrame:
+    """Read the archives as one delivery, clean, gate and publish; return one row per archive.
+
+    Columns: path, accepted and quarantined records, accepted ones that cleaning
+    rejected, and first_keys, the line keys that no archive with an earlier path
+    holds; their sum is the number of published order lines. A failed gate raises
+    and leaves the published tables as they were.
+    """
+    accepted, quarantined = archives.ingest_archives(archives_df)
+    unreadable = f"{root}/runs/{new_run_id()}/unreadable_records"
+    quarantined.write.parquet(unreadable)
+    jobs.full_refresh_job(spark, accepted, root, database)
+    per_path = spark.read.parquet(unreadable).groupBy("path").agg(F.count("*").alias("quarantined"))
+    figures = profile.clean_accounting(accepted).withColumnRenamed("src_file", "path")
+    count = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
+    return staged(
+        archives_df.select("path").distinct().join(figures, "path", "left").join(per_path, "path", "left").select(
+            "path",
+            count("raw_rows", "accepted"),
+            count("quarantined", "quarantined"),
+            count("rejected_rows", "rejected"),
+            count("first_keys", "first_keys"),
+        ),
+        "archive-refresh",
+    )
+
+
+def archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily refresh from the landing archives; returns what each archive brought."""
+    return refresh_from_archives(spark, tables.landing_archives(spark, tables_dir), work_path(spark, "archive_refresh"))
+
+
 def archive_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing CSV member's header against the declared columns."""
     return archives.header_status(archives.archive_members(tables.landing_archives(spark, tables_dir)))
