@@ -52,6 +52,9 @@ CASES = {
     ),
     "stock_table_after_appends": (reports.stock_table_after_appends, reports_sql.STOCK_TABLE_AFTER_APPENDS),
     "stock_lookup_batch": (reports.stock_lookup_batch, reports_sql.STOCK_LOOKUP_BATCH),
+    "customer_segments": (reports.customer_segments, reports_sql.CUSTOMER_SEGMENTS),
+    "match_cancellations": (reports.match_cancellations, reports_sql.MATCH_CANCELLATIONS),
+    "products_bought_together": (reports.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER),
 }
 
 

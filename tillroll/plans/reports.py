@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, checks, clean, profile, sales, star, stock_items
+from tillroll.operators import approx, checks, clean, profile, purchases, sales, star, stock_items
 from tillroll.sources import tables
 from tillroll.workspace import reuse
 
@@ -285,3 +285,21 @@ def stock_table_after_appends(spark: SparkSession, tables_dir: str) -> DataFrame
 def stock_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock rows of every code sent in an accepted request."""
     return star.lookup_batch(dim_stock(spark, tables_dir), accepted_submissions(spark, tables_dir), "StockCode")
+
+
+# What customers buy and give back.
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, scores from 1 to 5 for how recently, how often and for how much they bought."""
+    return purchases.customer_segments(clean_lines(spark, tables_dir))
+
+
+def match_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cancelled line with the latest earlier purchase that covers it."""
+    return purchases.match_cancellations(reused_clean_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_percent: float = 1) -> DataFrame:
+    """Product codes often on one invoice, with confidence and lift."""
+    return purchases.products_bought_together(clean_lines(spark, tables_dir), min_percent)

@@ -545,3 +545,52 @@ STOCK_LOOKUP_BATCH = f"""
 WITH {STOCK_ROWS}, {SUBMISSION_CHECKS}
 SELECT * FROM stock WHERE StockCode IN (SELECT StockCode FROM accepted)
 """
+
+_PURCHASES = """
+purchases AS (SELECT * FROM clean WHERE Quantity > 0 AND NOT starts_with(InvoiceNo, 'C'))"""
+
+CUSTOMER_SEGMENTS = f"""
+WITH {CLEAN_LINES}, {_PURCHASES},
+customers AS (
+  SELECT CustomerID, max(InvoiceDate) AS last_time, count(DISTINCT InvoiceNo)::BIGINT AS invoices,
+         coalesce(sum(CASE WHEN NOT isnan(UnitPrice)
+                           THEN Quantity::BIGINT * CAST(round(UnitPrice * 100) AS BIGINT) END), 0)::BIGINT
+           AS amount_cents
+  FROM purchases GROUP BY CustomerID
+)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_time) - 1) // count(*) OVER ())::INT AS recency,
+       (1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER ())::INT AS frequency,
+       (1 + 5 * (rank() OVER (ORDER BY amount_cents) - 1) // count(*) OVER ())::INT AS monetary
+FROM customers
+"""
+
+MATCH_CANCELLATIONS = f"""
+WITH {CLEAN_LINES}, {_PURCHASES},
+cancelled AS (
+  SELECT InvoiceNo, StockCode, Quantity, InvoiceDate, CustomerID
+  FROM clean WHERE Quantity < 0 AND starts_with(InvoiceNo, 'C')
+)
+SELECT c.*, p.InvoiceNo AS purchase_invoice, p.InvoiceDate AS purchase_time, p.Quantity AS purchase_quantity
+FROM cancelled c LEFT JOIN purchases p
+  ON p.CustomerID = c.CustomerID AND p.StockCode = c.StockCode
+ AND p.InvoiceDate <= c.InvoiceDate AND p.Quantity >= -c.Quantity::BIGINT
+QUALIFY row_number() OVER (
+  PARTITION BY c.InvoiceNo, c.StockCode, c.Quantity, c.InvoiceDate, c.CustomerID
+  ORDER BY p.InvoiceDate DESC NULLS LAST, p.InvoiceNo DESC, p.Quantity) = 1
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {CLEAN_LINES}, {_PURCHASES},
+items AS (SELECT DISTINCT InvoiceNo, StockCode FROM purchases),
+codes AS (SELECT StockCode, count(*) AS baskets FROM items GROUP BY StockCode),
+total AS (SELECT count(DISTINCT InvoiceNo) AS baskets FROM items),
+pairs AS (
+  SELECT a.StockCode AS code_a, b.StockCode AS code_b, count(*)::BIGINT AS baskets
+  FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode
+  GROUP BY ALL
+)
+SELECT code_a, code_b, p.baskets, p.baskets / a.baskets AS confidence_ab, p.baskets / b.baskets AS confidence_ba,
+       p.baskets / a.baskets / (b.baskets / total.baskets) AS lift
+FROM pairs p JOIN codes a ON a.StockCode = code_a JOIN codes b ON b.StockCode = code_b CROSS JOIN total
+WHERE p.baskets * 100 >= total.baskets
+"""
