@@ -1,11 +1,12 @@
 """Refreshing from archives, appending to the served stock table, and reading it from a database."""
 
 import compare
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, star
 from tillroll.plans import jobs, landing, reports
-from tillroll.schemas import FACT_TABLE, STOCK_TABLE
+from tillroll.schemas import FACT_TABLE, KEY, STOCK_TABLE
 from tillroll.sinks import catalog
 from tillroll.sources import archives, tables
 from tillroll.streaming import submissions
@@ -59,3 +60,27 @@ def test_staged_reports_agree_with_the_single_ones(spark):
     figures = ["invoices", "customers", "units"]
     single = reports.product_sales(spark, folder).select("StockCode", *figures).collect()
     assert compare.diff(got.where("report = 'product_sales'").select("group_value", *figures).collect(), single) == ""
+
+
+def test_merging_archives_after_a_stop_ends_with_the_same_tables(spark, scratch_dir, monkeypatch):
+    folder = compare.tables_dir("odd")
+    listed = tables.landing_archives(spark, folder)
+    old, new = reports.reused_clean_lines(spark, folder), landing.new_clean_lines(spark, folder)
+    want = star.star_tables(old.unionByName(new.join(old, list(KEY), "left_anti").select(*old.columns)))
+    jobs.star_load(spark, folder)
+
+    append = catalog.append_rows
+
+    def stop_before_orders(spark, rows, name, part):
+        if name == FACT_TABLE:
+            raise InterruptedError
+        append(spark, rows, name, part)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "append_rows", stop_before_orders)
+        landing.merge_archives(spark, listed, scratch_dir)
+    landing.merge_archives(spark, listed, scratch_dir)
+    for name, rows in want.items():
+        assert compare.diff(spark.table(name).collect(), rows.collect()) == "", name
+    again = landing.merge_archives(spark, listed, scratch_dir).collect()
+    assert all(r.rows_added == 0 and r.rows_before == r.rows_after == want[r.table_name].count() for r in again)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import checks, clean, profile, star
 from tillroll.plans import jobs
-from tillroll.schemas import CUSTOMERS_TABLE, STOCK_TABLE
+from tillroll.schemas import CUSTOMERS_TABLE, FACT_TABLE, KEY, STOCK_TABLE
+from tillroll.sinks import catalog
 from tillroll.sources import archives, tables
 from tillroll.workspace import new_run_id, reuse, staged, work_path
 
@@ -60,6 +61,47 @@ def archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_from_archives(spark, tables.landing_archives(spark, tables_dir), work_path(spark, "archive_refresh"))
 
 
+def missing_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Distinct ``rows`` that ``table`` lacks; NULL equals NULL.
+
+    The rows are few beside the table, so the table is first reduced to those
+    that they meet, which needs no shuffle of it where the rows can be broadcast.
+    """
+    return rows.subtract(table.select(*rows.columns).intersect(rows))
+
+
+def merge_archives(spark: SparkSession, archives_df: DataFrame, root: str) -> DataFrame:
+    """Add the archives' new lines to the published star tables; return what each table gained.
+
+    Lines whose key is published already change nothing. A failed gate raises
+    before any table changes. The order lines come last: until they are in, a
+    rerun after a stop still takes their products and customers for new, and adds
+    only what is missing.
+    """
+    run_id = new_run_id()
+    own = f"{root}/runs/{run_id}"
+    accepted, quarantined = archives.ingest_archives(archives_df)
+    quarantined.write.parquet(f"{own}/unreadable_records")
+    lines = jobs.run_cleaning(accepted, f"{own}/clean_lines", f"{own}/quarantine").clean
+    jobs.validate_staged(lines, f"{own}/gate_report")
+
+    new_keys = staged(missing_rows(star.fact_orders(lines), spark.table(FACT_TABLE)), "new-keys")
+    new = star.star_tables(lines.join(new_keys, list(KEY), "left_semi"))
+    gained = []
+    for name in (STOCK_TABLE, CUSTOMERS_TABLE, FACT_TABLE):
+        before = spark.table(name).count()
+        added = staged(missing_rows(new[name], spark.table(name)), "new-rows")
+        catalog.append_rows(spark, added, name, part=f"merge-{run_id}")
+        gained.append((name, before, added.count(), spark.table(name).count()))
+    return spark.createDataFrame(gained, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+def merge_new_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star tables from the raw lines, then merge the landing archives into them."""
+    jobs.star_load(spark, tables_dir)
+    return merge_archives(spark, tables.landing_archives(spark, tables_dir), work_path(spark, "merge"))
+
+
 def archive_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing CSV member's header against the declared columns."""
     return archives.header_status(archives.archive_members(tables.landing_archives(spark, tables_dir)))
