@@ -39,3 +39,48 @@ def test_short_names_stay_distinct(spark):
     docs = spark.createDataFrame([(i, f"Mr {n} came") for i, n in enumerate(names)], "doc_id long, text string")
     new = [re.fullmatch("Mr (.+) came", r.text)[1] for r in replace_personal_data(docs, "key").collect()]
     assert len(set(new)) == len(names) and not set(new) & set(names)
+
+
+def replaced(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_markers_in_any_case(spark):
+    secret = "0123456789abcdef0123456789abcdef01234567"
+    for text in replaced(spark, f'TOKEN = "{secret}"', f"Api_Key: {secret}", f"PASSWORD={secret}"):
+        assert secret not in text and re.search("[0-9a-f]{40}", text)
+
+
+def test_all_words_of_a_name_and_their_other_mentions(spark):
+    german, english, other = replaced(
+        spark,
+        "Max kam. Herr Dr. Max Müller ging, Müllers Hund blieb; MÜLLER-Werke. Frau von Braun rief Braun.",
+        "Mr McDonald met Mrs. J. Smith-Jones. Later Smith called McDonald, and Jones smiled at the smith.",
+        "Smith and Max are in no title here.",
+    )
+    first, last, upper, noble, again = re.fullmatch(
+        r"(\w+) kam\. Herr Dr\. \1 (\w+) ging, \2s Hund blieb; (\w+)-Werke\. Frau von (\w+) rief (\w+)\.", german
+    ).groups()
+    assert upper == last.upper() and noble == again and not {first, last, noble} & {"Max", "Müller", "Braun"}
+    scot, smith, jones = re.fullmatch(
+        r"Mr (\w+) met Mrs\. J\. (\w+)-(\w+)\. Later \2 called \1, and \3 smiled at the smith\.", english
+    ).groups()
+    assert not {scot, smith, jones} & {"McDonald", "Smith", "Jones"}
+    assert other == "Smith and Max are in no title here."
+
+
+def test_phone_numbers_of_several_countries(spark):
+    pairs = [
+        ("+49 30 1234567", "030 1234567"),
+        ("+49 (0)171 2345678", "01712345678"),
+        ("+33 1 23 45 67 89", "01.23.45.67.89"),
+        ("+34 612 345 678", "612345678"),
+        ("+44 20 7946 0958", "(020) 7946 0958"),
+        ("+1 630 555 1234", "6305551234"),
+    ]
+    for (one, two), text in zip(pairs, replaced(spark, *(f"Call {a} or {b}." for a, b in pairs)), strict=True):
+        new_one, new_two = re.fullmatch(r"Call (.+) or (.+)\.", text).groups()
+        assert re.sub(r"\d", "0", new_one) == re.sub(r"\d", "0", one) and re.sub(r"\d", "0", new_two) == re.sub(r"\d", "0", two)
+        assert new_one.split()[0] == one.split()[0] and new_one != one and new_two != two
+        assert re.sub(r"\D", "", new_one)[-9:] == re.sub(r"\D", "", new_two)[-9:]

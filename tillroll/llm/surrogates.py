@@ -1,16 +1,19 @@
 """Replace personal data in texts by keyed surrogates of the same type.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, payment cards,
-access keys, values after markers such as ``password=``, and names after a
-title. Each gets a replacement drawn from a keyed digest of its value:
+access keys, values after markers such as ``password=``, and all words of a name
+after a title, wherever else the same text mentions them. Each gets a
+replacement drawn from a keyed digest of its value:
 
 - format: digits stay digits, letters keep their case, punctuation stays; a
   phone keeps its country code, a card its first digit and a valid check digit,
   an access key its prefix, an address its top-level domain;
-- gender and script: titles stay, a name keeps its last letter, and vowels and
-  consonants are replaced within Latin or Cyrillic;
+- gender and script: titles, initials and particles such as "von" stay, a name
+  keeps its last letter, and vowels and consonants are replaced within Latin or
+  Cyrillic;
 - coreference: one value has one surrogate in all documents, however a phone or
-  card number is spaced and whatever case an address has;
+  card number is spaced, with or without its country code, and whatever case an
+  address or a name has;
 - distinctness: over all values of the corpus, surrogates that coincide with
   one another or with a real value are drawn again until none does.
 
@@ -28,35 +31,68 @@ from tillroll.workspace import staged
 TITLES = "Mr|Mrs|Ms|Herr|Herrn|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа"
 MARKERS = "password|passwd|secret|token|api_key|apikey"
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-IP = r"(?:\d{1,3}\.){3}\d{1,3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}"
+IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+#: With a country code; by three, three and four digits; then the national forms of France, Germany and Britain, and Spain.
+PHONE = "|".join(
+    [
+        r"\+[1-9](?:[ .()/-]{0,3}\d){8,14}",
+        r"\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}",
+        r"\(?[2-9]\d{2}\)?[ .-]?[2-9]\d{6}",
+        r"0[1-9](?:[ .-]?\d{2}){4}",
+        r"\(?0[1-9]\d{1,3}\)?[ /-]{1,3}\d(?:[ -]?\d){5,8}",
+        r"01[5-7]\d{8,9}",
+        r"[6-9]\d{2}(?:[ -]\d{3}){2}",
+        r"[6-9]\d{2}(?:[ -]\d{2}){3}",
+        r"[67]\d{8}",
+    ]
+)
+#: Country codes have one to three digits; which ones are shorter than three is fixed.
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-SECRET = rf"(?<=\b(?:{MARKERS}) ?[=:] ?[\"']?)[^\s\"']{{6,}}"
-NAME = rf"(?<=\b(?:{TITLES})\.? )\p{{Lu}}\p{{Ll}}+"
+SECRET = rf"(?<=\b(?i:{MARKERS}) ?[=:] ?[\"']?)[^\s\"']{{6,}}"
 #: A value starts and ends at a word boundary of its own.
-ENTITY = rf"(?<![\p{{L}}\d_.%+-])(?:{EMAIL}|{ACCESS_KEY}|{IP}|{CARD}|{PHONE}|{SECRET}|{NAME})(?![\p{{L}}\d_])"
+ENTITY = rf"(?<![\p{{L}}\d_.%+-])(?:{EMAIL}|{ACCESS_KEY}|{IP}|{CARD}|{PHONE}|{SECRET})(?![\p{{L}}\d_])"
+_PARTICLES = r"(?:(?:von|vom|van|der|den|ter|zu|zum|zur|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’])*"
+_NAME_PART = rf"{_PARTICLES}(?:\p{{Lu}}\.|\p{{Lu}}['’]?\p{{L}}+(?:['’-]\p{{Lu}}\p{{L}}+)*)"
+#: What follows a title: up to five words of a name.
+TITLED = rf"(?<!\p{{L}})(?:{TITLES})(?:\.\s?|\s)(?:(?:Dr|Prof)\.? ?)*({_NAME_PART}(?: {_NAME_PART}){{0,4}})(?!\p{{L}})"
 #: Texts without any of this hold no entity and skip the search.
-HINT = rf"[0-9@]|{MARKERS}|{TITLES}"
+HINT = rf"[0-9@]|(?i:{MARKERS})|{TITLES}"
 
 _VOWELS, _CONSONANTS = ("aeiou", "аеиоу"), ("bdfglmnprst", "бвдлмнрст")
 _DIGEST_BYTES = 64
 
 
+def name_words(text: Column) -> Column:
+    """The words of all names that follow a title in a text, in the cases in which they may return."""
+    words = F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), lambda name: F.regexp_extract_all(name, F.lit(r"\p{Lu}\p{L}+"), F.lit(0)))
+    return F.array_distinct(F.flatten(F.transform(F.flatten(words), lambda w: F.array(w, F.upper(w), F.initcap(w)))))
+
+
+def pattern(text: Column) -> Column:
+    """What to replace in a text: entities, and each mention of its names, also with a genitive s."""
+    names = F.array_join(name_words(text), "|")
+    mention = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\d_])(?=\p{Lu})(?:"), names, F.lit(r")(?=s?(?![\p{L}\d_]))"))
+    return F.when(names != "", mention).otherwise(F.lit(ENTITY))
+
+
 def entities(text: Column) -> Column:
     """All personal data of a text in order, with repeats."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, pattern(text), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def described(found: DataFrame) -> DataFrame:
-    """``found`` (entity) with its ``kind`` and ``value``: what all spellings of one entity have in common."""
+    """``found`` (entity, named) with its ``kind`` and ``value``: what all spellings of one entity have in common."""
     whole = lambda pattern: F.col("entity").rlike(f"^(?:{pattern})$")
-    kind = F.when(whole(EMAIL), "email").when(whole(ACCESS_KEY), "key").when(whole(IP), "ip").when(whole(CARD), "card")
-    kind = kind.when(whole(PHONE), "phone").when(whole(r"\p{Lu}\p{Ll}+"), "name").otherwise("secret")
+    kind = F.when(F.col("named"), "name").when(whole(EMAIL), "email").when(whole(ACCESS_KEY), "key").when(whole(IP), "ip").when(whole(CARD), "card")
+    kind = kind.when(whole(PHONE), "phone").otherwise("secret")
     digits = F.regexp_replace("entity", r"\D", "")
-    phone = F.regexp_replace(F.right(digits, F.lit(10)), r"(\d{3})(\d{3})(\d{4})", "$1-$2-$3")
+    # neither the country code nor the zero that stands in its place belongs to the number itself
+    phone = F.regexp_replace(F.regexp_replace("entity", f"^{COUNTRY_CODE}", ""), r"^\D*0|\D", "")
     of = F.col("kind")
-    value = F.when(of == "email", F.lower("entity")).when(of == "card", digits).when(of == "phone", phone).otherwise(F.col("entity"))
+    value = F.when(of == "email", F.lower("entity")).when(of == "card", digits).when(of == "phone", phone)
+    value = value.when(of == "name", F.initcap("entity")).otherwise(F.col("entity"))
     return found.withColumn("kind", kind).withColumn("value", value)
 
 
@@ -75,7 +111,7 @@ def _letter(letter: Column, of: Column, digest: Column, place: Column) -> Column
         which = small.rlike(f"[{script}]") & (small.rlike(f"[{vowels}]") if letters in _VOWELS else ~small.rlike(f"[{vowels}]"))
         alphabet = alphabet.when(name & which, letters)
     alphabet = alphabet.when(small.rlike("[a-f]") & (of == "secret"), "abcdef").when(small.rlike("[a-z]"), "abcdefghijklmnopqrstuvwxyz")
-    keeps = F.when(of == "phone", place >= 10).when(of == "key", place >= 16).when(name, place == 0).otherwise(F.lit(False))
+    keeps = F.when(of == "phone", place >= F.length("value")).when(of == "key", place >= 16).when(name, place == 0).otherwise(F.lit(False))
     new = F.substring(alphabet, 1 + _draw(digest, place) % F.length(alphabet), F.lit(1))
     new = F.when(letter != small, F.upper(new)).otherwise(new)
     return F.when(keeps | alphabet.isNull(), letter).otherwise(new)
@@ -130,8 +166,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     # one value has one surrogate everywhere, so texts that share a key do each other no harm
     own_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("own")
-    found = staged(docs.select(own_key, F.explode(F.array_distinct(entities(F.col("text")))).alias("entity")), "entities")
-    spelled = staged(described(found.select("entity").distinct()), "spellings")
+    text = F.col("text")
+    found = docs.select(own_key, name_words(text).alias("names"), F.explode(F.array_distinct(entities(text))).alias("entity"))
+    found = staged(found.select("own", "entity", F.array_contains("names", F.col("entity")).alias("named")), "entities")
+    spelled = staged(described(found.groupBy("entity").agg(F.max("named").alias("named"))), "spellings")
     draws = distinct_draws(spelled.select("value", "kind").dropDuplicates(["value"]), key)
     surrogates = with_surrogates(spelled.join(draws.select("value", "attempt"), "value"), key).select("entity", "surrogate")
     pair = F.struct("entity", "surrogate")
@@ -139,7 +177,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     joined = docs.select(own_key, F.struct(*docs.columns).alias("row")).join(maps, "own", "left")
     old = F.col("row")["text"]
     new = F.transform(entities(old), lambda e: F.element_at("surrogates", e))
-    between = F.split(old, ENTITY, -1)
+    between = F.split(old, pattern(old), -1)
     text = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     text = F.when(F.col("surrogates").isNotNull(), text).otherwise(old)
     return joined.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
