@@ -22,8 +22,6 @@ from tillroll.workspace import staged
 
 #: Copies from this similarity on count as one document.
 NEAR_COPY = 0.8
-#: Part of the remaining words that the mix takes; the rest gives room to reach the weights.
-MIX_SHARE = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,11 +44,19 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def reach_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that bring sources closest to their target weights, each at most once."""
-    sized = queries.sized_for_mixing(docs)
-    tokens = MIX_SHARE * (sized.agg(F.sum("n_tokens")).first()[0] or 0)
-    chosen = mix_sources(sized, queries.MIX_LEVELS, queries.MIX_WEIGHTS, tokens, max_epochs=1, seed=1)
-    return docs.join(staged(chosen.select("doc_id"), "chosen"), "doc_id", "left_semi").select(docs.columns)
+    """As many words as the documents hold, in the target mix: one row for each time a document is read.
+
+    Only what a source has beyond its share is left out; small sources are read
+    up to ``queries.MIX_EPOCHS`` times.
+    """
+    # ids may be missing or repeated; rows with the same id and text are read together
+    key = F.xxhash64("doc_id", "text")
+    sized = queries.sized_for_mixing(docs.withColumn("doc_id", key))
+    sized = staged(sized.groupBy("doc_id", *queries.MIX_LEVELS).agg(F.sum("n_tokens").alias("n_tokens")), "sized-rows")
+    tokens = sized.agg(F.sum("n_tokens")).first()[0] or 0
+    chosen = mix_sources(sized, queries.MIX_LEVELS, queries.MIX_WEIGHTS, tokens, queries.MIX_EPOCHS, seed=1)
+    chosen = staged(chosen.select(F.col("doc_id").alias("chosen_row")), "chosen")
+    return docs.join(chosen, key == F.col("chosen_row")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ URL_RULES = [
 MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
 LONG_WORDS = 500
+#: How often a small source may be read to reach its weight.
+MIX_EPOCHS = 4
 #: The demonstration key; a deployment passes its own secret.
 SURROGATE_KEY = "tillroll"
 
@@ -82,7 +84,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many tokens as the documents hold, in the target mix; small sources are read up to four times."""
     sized = sized_for_mixing(read_table(spark, tables_dir, "documents"))
     tokens = sized.agg(F.sum("n_tokens")).first()[0] or 0
-    return mixing.mix_sources(sized, MIX_LEVELS, MIX_WEIGHTS, tokens, max_epochs=4, seed=1)
+    return mixing.mix_sources(sized, MIX_LEVELS, MIX_WEIGHTS, tokens, MIX_EPOCHS, seed=1)
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
