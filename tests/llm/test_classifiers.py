@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tillroll.llm.quality import quality
-from tillroll.llm.toxicity import toxicity
+from tillroll.llm.toxicity import Table, toxicity
 
 ODD = [None, "", " \n", "x", "é" * 3000]
 
@@ -43,3 +44,19 @@ def test_nothing_to_learn_from(spark, judge, label):
     labels = spark.createDataFrame([], f"doc_id long, {label} int")
     assert [r.score for r in judge(docs, labels).collect()] == [0.5, 0.5]
     assert judge(docs.limit(0), labels).count() == 0
+
+
+def test_expressions_outside_the_sample_are_known(spark):
+    stems = [a + b + c for a in ("gro", "zwe", "kra", "plu", "fje") for b in ("ba", "fi", "xo", "du") for c in ("k", "v")]
+    rows = made_up_corpus(stems)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    few = {r.doc_id: r.evidence for r in toxicity(docs, labels, rows_per_class=20).collect()}
+    assert few == {r.doc_id: r.evidence for r in toxicity(docs, labels).collect()}
+
+
+def test_lookup_keeps_every_key():
+    keys = np.random.default_rng(1).permutation(np.arange(1, 600_001, dtype=np.uint64))
+    seen, values = Table.of(keys[:300_000], np.arange(300_000)).find(keys)
+    assert seen[:300_000].all() and not seen[300_000:].any() and (values[:300_000] == np.arange(300_000)).all()
+    assert not Table.of(keys[:0], np.zeros(0)).find(keys)[0].any()

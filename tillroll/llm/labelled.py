@@ -1,4 +1,4 @@
-"""Which documents a classifier may learn from, and a bounded sample of them."""
+"""Which documents a classifier may learn from: all of them, or a bounded sample."""
 
 from __future__ import annotations
 
@@ -11,6 +11,12 @@ def fold(column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string")) % 5
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: list[int]) -> DataFrame:
+    """(text, label) of all labelled documents in ``folds``; null labels are left out."""
+    known = labels.where(fold().isin(folds)).select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    return docs.where(fold().isin(folds)).select("doc_id", "text").join(known, "doc_id").select("text", "label")
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
     """(text, label, fold) of at most ``rows_per_class`` labelled documents of each class outside fold 0.
 

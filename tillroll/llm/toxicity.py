@@ -23,40 +23,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.labelled import fold, training_texts
+from tillroll.llm.labelled import fold, labelled_texts, training_texts
 from tillroll.llm.words import Letters, mix, text_slices, text_sums
 
-#: The models and the regression learn from at most this many documents of each class.
+#: The regression learns from a sample of at most this many documents of each class; the models count all.
 ROWS_PER_CLASS = 10_000
 DISCOUNT = 0.75
 #: Runs up to this length are counted over both classes together.
 SHARED = 2
 #: Runs seen less often are left to the shorter ones.
 LEAST_COUNT = 2
-SLOT_BITS = 21
 FEATURES = ("evidence", "strongest", "second")
 
 
 class Table:
-    """A lookup from runs of letters to numbers in a fixed number of slots; where two meet, the later one stays."""
+    """An exact lookup from runs of letters to numbers: keys in the order of their hashes, and where each bucket of hashes starts."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.keys, self.values = keys, values
+    def __init__(self, keys: np.ndarray, values: np.ndarray, first: np.ndarray):
+        self.keys, self.values, self.first = keys, values, first
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
-        table = cls(np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.float32))
-        slots = cls._slots(keys)
-        table.keys[slots], table.values[slots] = keys, values
-        return table
+        bits = max(1, len(keys).bit_length())
+        bucket = cls._buckets(keys, bits)
+        order = np.argsort(bucket, kind="stable")
+        first = np.searchsorted(bucket[order], np.arange((1 << bits) + 1)).astype(np.int32)
+        # one more value, so that a search that ends behind the last key has a place
+        return cls(keys[order], np.append(values[order], 0).astype(np.float32), first)
 
     @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        return (mix(keys) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    def _buckets(keys: np.ndarray, bits: int) -> np.ndarray:
+        return (mix(keys) >> np.uint64(64 - bits)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = self._slots(keys)
-        return self.keys[slots] == keys, self.values[slots]
+        """Which keys are known, and the value of those."""
+        bucket = self._buckets(keys, (len(self.first) - 1).bit_length() - 1)
+        at, stop = self.first[bucket], self.first[bucket + 1]
+        seen, left = np.zeros(len(keys), bool), np.flatnonzero(at < stop)
+        while len(left):
+            seen[left] = self.keys[at[left]] == keys[left]
+            left = left[~seen[left]]
+            at[left] += 1
+            left = left[at[left] < stop[left]]
+        return seen, self.values[at]
 
 
 def _lowest(grams: np.ndarray, n: int) -> np.ndarray:
@@ -166,20 +175,20 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
     """One row per document: doc_id, held_out, score, predicted, evidence.
 
     ``labels`` has doc_id and ``toxic`` (0 or 1). Documents of fold 0
-    (``held_out``) are never learned from. ``score`` runs from 0 to 1,
+    (``held_out``) are never learned from; the models count all labelled
+    documents of folds 1 to 3, and the regression weighs a sample of fold 4. ``score`` runs from 0 to 1,
     ``predicted`` is 1 from 0.5 on, ``evidence`` is the length-normalised
     log-likelihood ratio. Only the text is judged; a null or empty one is judged
     as a text without evidence. Without labels of both classes every score is
     0.5.
     """
     spark = docs.sparkSession
-    sample = training_texts(docs, labels, "toxic", rows_per_class)
-    counts = sample.where("fold < 4").select("text", "label").mapInArrow(_count, "gram long, ordinary double, toxic double")
+    counts = labelled_texts(docs, labels, "toxic", [1, 2, 3]).mapInArrow(_count, "gram long, ordinary double, toxic double")
     counts = counts.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     counts = counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_COUNT).toArrow()
     grams, *times = (counts[c].to_numpy() for c in ("gram", "ordinary", "toxic"))
     models = ClassModels.counted(grams.view(np.uint64), np.stack(times))
-    shared = spark.sparkContext.broadcast([(t.keys, t.values) for t in (models.runs, models.backoff)])
+    shared = spark.sparkContext.broadcast([(t.keys, t.values, t.first) for t in (models.runs, models.backoff)])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = ClassModels(*(Table(*arrays) for arrays in shared.value))
@@ -188,6 +197,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in features.T)], names=["key", *FEATURES])
 
     types = ", ".join(f"{c} double" for c in FEATURES)
+    sample = training_texts(docs, labels, "toxic", rows_per_class)
     judged = sample.where("fold = 4").select("label", "text").mapInArrow(judge, f"key int, {types}").toArrow()
     weights = logistic_regression(np.column_stack([judged[c].to_numpy() for c in FEATURES]), judged["key"].to_numpy())
     total = sum((float(w) * F.col(c) for w, c in zip(weights, FEATURES, strict=False)), F.lit(float(weights[-1])))
