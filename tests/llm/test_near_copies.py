@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.near_copies import near_copies
+from tillroll.llm.near_copies import SetTest, linked, near_copies
 
 WORD = r"[^\x20\x09-\x0d]+"
 
@@ -65,3 +65,17 @@ def test_components_match_all_pairs(spark, seed, limits):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_tasks_of_a_loosely_linked_group_stay_small(spark):
+    sets = {i: b"".join((1000 * (i % 60) + k).to_bytes(8, "little") for k in range(5)) for i in range(120)}
+    members = spark.createDataFrame([(7, i, bytearray(x)) for i, x in sets.items()], "group long, doc_id long, item binary")
+    parts = spark.createDataFrame([(7, 8)], "group long, parts long")
+
+    def make(items):
+        if len(items) > 60:
+            raise MemoryError(f"{len(items)} members in one task")
+        return SetTest(0.85, items)
+
+    links = {(min(r), max(r)) for r in linked(members, parts, make).collect()}
+    assert links == {(i, i + 60) for i in range(60)}

@@ -205,8 +205,10 @@ def linked(members: DataFrame, parts: DataFrame, make: Callable[[list[bytes]], S
     ``parts`` (group, parts) names the groups too large for one task. Their
     members are dealt to that many parts, and each part is connected on its
     own. Then, for each such group, the members outside its largest component
-    meet every part: two members within that component need no further link, and
-    any other pair meets in the home part of one of the two.
+    are dealt to chunks no larger than a part, and every chunk meets every part
+    in a task of its own: two members within that component need no further
+    link, any other pair meets in the home part of one of the two, and no task
+    holds more than about two parts.
     """
 
     def run(rows: DataFrame) -> DataFrame:
@@ -222,9 +224,15 @@ def linked(members: DataFrame, parts: DataFrame, make: Callable[[list[bytes]], S
     large = large.withColumn("component", F.coalesce("component", "doc_id"))
     main = large.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("main"))
     large = large.join(main, "group").withColumn("outside", F.col("component") != F.col("main"))
-    split = large.where("outside").select("group").distinct()
-    guests = large.where("outside").withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
-    again = large.join(split, "group", "left_semi").unionByName(guests.where("part != home").drop("home"))
+    size = F.length("item") + 1
+    share = F.greatest(F.avg(F.col("outside").cast("int")), F.sum(F.when(F.col("outside"), size).otherwise(0)) / F.sum(size))
+    chunks = large.groupBy("group").agg(F.ceil(F.first("parts") * share).cast("int").alias("chunks")).where("chunks > 0")
+    large = large.join(chunks, "group")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    hosts = large.withColumn("chunk", every("chunks"))
+    guests = large.where("outside").withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit("chunk")), F.col("chunks")).cast("int"))
+    guests = guests.withColumn("home", F.col("part")).withColumn("part", every("parts")).where("part != home").drop("home")
+    again = hosts.unionByName(guests).withColumn("part", F.col("part") * F.col("chunks") + F.col("chunk"))
     return first.union(run(again))
 
 
