@@ -64,9 +64,12 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences of 4096 words that mix sources and never repeat a text."""
+    """Training sequences of 4096 words that mix sources and never hold two copies or near-copies of a text."""
     docs = read_table(spark, tables_dir, "documents")
-    return packing.pack_documents(docs.select("doc_id", "source", word_count("text").alias("n_tokens"), F.xxhash64("text").alias("cluster")))
+    groups = copies.near_copies(docs).where("doc_id is not null").select("doc_id", "component_id").dropDuplicates(["doc_id"])
+    sized = docs.select("doc_id", "source", word_count("text").alias("n_tokens"), F.xxhash64("text").alias("same_text"))
+    # a row without doc_id is in no group; its exact copies are still kept apart
+    return packing.pack_documents(sized.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "same_text")))
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
