@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import mixing, packing, surrogates, url_filter
 from tillroll.llm import near_copies as copies
+from tillroll.llm import nearest_vectors as nearest
+from tillroll.llm import phrases
 from tillroll.llm import quality as subwords
 from tillroll.llm import top_matches as matches
 from tillroll.llm import toxicity as class_models
@@ -53,6 +55,17 @@ def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together far more often than apart."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic each document is, learned from the labelled ones."""
     return class_models.toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
