@@ -1,26 +1,27 @@
 """Collocations: phrases whose words stand together far more often than apart, by relational mining.
 
-Texts are pieces between punctuation marks and line breaks. An occurrence is a
-row (doc, at, lang, phrase); ``at`` numbers a text's words with a gap between
-pieces, so neighbours within a piece differ by one. Occurrences of one length
-are kept as a sorted table. A merge join with the next position gives those one
-word longer, grouping counts them, and a semi-join keeps the frequent ones for
-the next length: a longer phrase can only be frequent if its parts are.
-
-Nearly all word pairs of a corpus are rare, so pairs are first counted by a hash
-and only occurrences of the frequent hashes become rows. Their phrases are then
-counted by their words, which makes every count exact.
+Texts are pieces between punctuation marks and line breaks. The occurrences of
+phrases of one length are a table with one row per text: the sorted positions
+where they start, and a hash of each phrase. No phrase crosses the end of a
+piece. Merging each position with the next one gives the occurrences one word
+longer; grouping counts them, and a
+semi-join keeps the frequent ones before the next length: a longer phrase can
+only be frequent if its parts are. Texts stay whole, so only counts are
+shuffled, and every length is written once in the order of its texts.
+
+The semi-join tests hashes against a bit table of fixed size, which keeps all
+frequent phrases and few others. What is left is at last counted by its words.
+Only within a slice of about four megabytes do 64-bit hashes stand for phrases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import Words, mix, text_slices
@@ -77,82 +78,93 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def _strings(words: Words, which: np.ndarray) -> pa.Array:
-    """Some of the words as an Arrow array."""
-    size = words.end[which] - words.start[which]
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    at = np.repeat(words.start[which] - offsets[:-1], size) + np.arange(offsets[-1])
-    return pa.Array.from_buffers(pa.large_string(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[at])])
+def _phrases(words: Words, first: np.ndarray, size: int) -> pa.Array:
+    """The phrases of ``size`` words that start at the words ``first``, joined by spaces."""
+    parts = []
+    for which in (first + k for k in range(size)):
+        length = words.end[which] - words.start[which]
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        at = np.repeat(words.start[which] - offsets[:-1], length) + np.arange(offsets[-1])
+        parts.append(pa.Array.from_buffers(pa.large_string(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[at])]))
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def _frequent_hashes(pairs: DataFrame, least_count: int) -> np.ndarray:
-    """Which hashes of word pairs are frequent, as ``2**FILTER_BITS`` bits; a few others share their bits."""
-    counts = pairs.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+def _frequent(counts: DataFrame, least_count: int) -> np.ndarray:
+    """Which hashes of ``counts`` (key, n) are frequent, as ``2**FILTER_BITS`` bits; a few others share their bits."""
+    known = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    rows = counts.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    rows = known.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
     out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist(), strict=True):
         out[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def frequent_pairs(docs: DataFrame, least_count: int) -> DataFrame:
-    """Occurrences (doc, at, lang, phrase) of all word pairs that are frequent, and few others, sorted within each file."""
-    spark = docs.sparkSession
-    docs = docs.withColumn("salt", F.xxhash64("lang"))
-    known = spark.sparkContext.broadcast(_frequent_hashes(docs.select("salt", "text").mapInArrow(_count_pairs, "key long, n long"), least_count))
+def _is_in(key: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slot = (key & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1) > 0
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value
+
+def _merge(text: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join sorted occurrences with those at the next position of their text: which ones have such a neighbour, and both as one hash."""
+    here = np.flatnonzero((text[1:] == text[:-1]) & (at[1:] == at[:-1] + 1))
+    return here, mix(key[here] * np.uint64(3) + key[here + 1])
+
+
+def _relation(text: np.ndarray, at: np.ndarray, key: np.ndarray, texts: int) -> pa.RecordBatch:
+    """Occurrences as one row per text that has some."""
+    size = np.bincount(text, minlength=texts)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(size[size > 0])]).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (at.astype(np.int32), key.view(np.int64))]
+    return pa.RecordBatch.from_arrays(lists, names=["at", "key"])
+
+
+_RELATION = "at array<int>, key array<long>"
+
+
+def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase, n) of the phrases of two to ``longest`` words that occur ``least_count`` times in ``docs`` (lang, text)."""
+    share = docs.sparkSession.sparkContext.broadcast
+    docs = docs.select("lang", F.xxhash64("lang").alias("salt"), "text")
+    known = [share(_frequent(docs.select("salt", "text").mapInArrow(_count_pairs, "key long, n long"), least_count))]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words, left, of_text, key in _pairs(batch):
-                slot = (key & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                left = left[(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1) > 0]
-                breaks = np.cumsum(np.concatenate([[0], ~np.isin(np.arange(len(words.start) - 1), left)]))
-                phrase = pc.binary_join_element_wise(_strings(words, left), _strings(words, left + 1), pa.scalar(" ", pa.large_string()))
-                text = pa.array(row + of_text[left])
-                columns = [batch.column("doc").take(text), pa.array(left + breaks[left]), batch.column("lang").take(text), phrase.cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "at", "lang", "phrase"])
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), "lang", "salt", "text")
-    return numbered.mapInArrow(occurrences, "doc long, at long, lang string, phrase string")
-
-
-def counted(found: DataFrame, least_count: int) -> DataFrame:
-    """(lang, phrase, n) of the frequent phrases among occurrences."""
-    return staged(found.groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= least_count), "phrases")
-
-
-def one_word_longer(found: DataFrame) -> DataFrame:
-    """Occurrences one word longer: where two of ``found`` start at neighbouring positions."""
-    found = found.repartition("doc")
-    after = found.select("doc", "lang", (F.col("at") - 1).alias("at"), F.substring_index("phrase", " ", -1).alias("last"))
-    return found.join(after.hint("merge"), ["doc", "lang", "at"]).select("doc", "at", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"))
-
-
-@contextmanager
-def joins_within_documents(spark: SparkSession) -> Iterator[None]:
-    """Let joins by document and position use rows dealt by document alone, so that both sides share one shuffle."""
-    setting = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
-def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> list[DataFrame]:
-    """(lang, phrase, n) of the frequent phrases of two, three, ... words of ``docs`` (lang, text)."""
-    found = staged(frequent_pairs(docs, least_count), "occurrences")
-    levels = [counted(found, least_count)]
-    with joins_within_documents(docs.sparkSession):
-        for _ in range(longest - 2):
-            # phrases that only share a hash with a frequent one go here
-            found = found.join(levels[-1].select("lang", "phrase"), ["lang", "phrase"], "left_semi").select(*found.columns)
-            found = staged(one_word_longer(found), "occurrences")
-            levels.append(counted(found, least_count))
-    return levels
+            for _, words, left, of_text, key in _pairs(batch):
+                kept = _is_in(key, known[0].value)
+                yield _relation(of_text[left][kept], left[kept], key[kept], len(words.first) - 1)
+
+    def longer(semi_join) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                text = np.repeat(np.arange(batch.num_rows), batch.column("at").value_lengths().to_numpy())
+                at, key = (batch.column(c).flatten().to_numpy() for c in ("at", "key"))
+                kept = _is_in(key.view(np.uint64), semi_join.value)
+                text, at, key = text[kept], at[kept], key[kept].view(np.uint64)
+                here, key = _merge(text, at, key)
+                yield _relation(text[here], at[here], key, batch.num_rows)
+
+        return run
+
+    found = staged(docs.select("salt", "text").mapInArrow(pairs, _RELATION), "occurrences")
+    for _ in range(longest - 2):
+        found = staged(found.mapInArrow(longer(known[-1]), _RELATION), "occurrences")
+        known.append(share(_frequent(found.select(F.explode("key").alias("key"), F.lit(1).alias("n")), least_count)))
+
+    def by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, words, at, of_text, key in _pairs(batch):
+                for size, bits in enumerate(known, 2):
+                    kept = _is_in(key, bits.value)
+                    at, key = at[kept], key[kept]
+                    _, first, n = np.unique(key, return_index=True, return_counts=True)
+                    lang = batch.column("lang").take(pa.array(row + of_text[at[first]]))
+                    yield pa.RecordBatch.from_arrays([lang, _phrases(words, at[first], size), pa.array(n)], names=["lang", "phrase", "n"])
+                    here, key = _merge(of_text[at], at, key)
+                    at = at[here]
+
+    counts = docs.mapInArrow(by_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return staged(counts.where(F.col("n") >= least_count), "phrases")
 
 
 def _words(phrase: Column, first: Column, size: Column) -> Column:
@@ -177,10 +189,7 @@ def collocations(docs: DataFrame, top: int = 2000, least_count: int = LEAST_COUN
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     words = staged(word_counts(docs), "words")
-    levels = frequent_phrases(docs, least_count, longest)
-    phrases = levels[0]
-    for longer in levels[1:]:
-        phrases = phrases.union(longer)
+    phrases = frequent_phrases(docs, least_count, longest)
     # a phrase inside a longer one of equal count lies at the start or end of one that is one word longer
     size = F.size(F.split("phrase", " "))
     ends = F.explode(F.array(_words(F.col("phrase"), F.lit(1), size - 1), _words(F.col("phrase"), F.lit(2), size - 1)))
