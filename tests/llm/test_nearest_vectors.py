@@ -43,8 +43,7 @@ def test_finds_the_nearest_with_their_exact_scores(spark):
 def test_bounds_hold_for_nearly_all_vectors():
     rows = made_up_vectors(2).astype(float)
     codes = Codes(rows)
-    for query in rows[:50]:
-        about, error = codes.estimate(query)
+    for query, (about, error) in zip(rows[:50], codes.estimate(rows[:50]), strict=True):
         assert (np.abs(about - rows @ query) <= error).mean() > 0.98
 
 

@@ -3,10 +3,10 @@
 A task holds a block of candidates. Each is taken relative to the block's centre
 and turned by a random rotation; its code keeps one bit per rotated component,
 the sign. Two numbers per candidate, its distance from the centre and how well
-the code points its way, turn bit counts into an estimate of its inner product
-with a query. The rotation makes the code's error a random direction, so the
+the code points its way, turn what the signs give into an estimate of its inner
+product with a query. The rotation makes the code's error a random direction, so the
 estimate also has a bound on its error. Only candidates whose upper bound
-reaches the k-th best lower bound are compared exactly.
+reaches the exact products of the ``k`` best estimates are compared exactly.
 
 Queries and candidates meet in blocks of bounded size. The best ``k`` of a block
 are all that leaves a task, however many candidates the bounds cannot tell apart.
@@ -15,6 +15,7 @@ are all that leaves a task, however many candidates the bounds cannot tell apart
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,66 +24,58 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.vectors import finite, matrix
 
+#: Codes have at least this many bits: shorter vectors are filled up with zeros before the rotation.
+CODE_BITS = 256
 #: Standard deviations of the estimate that its bound allows for.
 DEVIATIONS = 3.0
-#: A query's rotated components are rounded to this many bits.
-QUERY_BITS = 8
 CANDIDATES, QUERIES = 8_192, 8_192
+#: So many queries are estimated at once.
+TOGETHER = 128
 
 
-def _rotation(width: int) -> np.ndarray:
-    """The same random rotation in every task."""
-    return np.linalg.qr(np.random.default_rng(20260301).normal(size=(width, width)))[0]
-
-
-def _packed(bits: np.ndarray) -> np.ndarray:
-    """Rows of bits as rows of 64-bit words."""
-    packed = np.packbits(bits, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+def _rotation(width: int, bits: int) -> np.ndarray:
+    """The first ``width`` rows of a random rotation, the same in every task."""
+    return np.linalg.qr(np.random.default_rng(20260301).normal(size=(bits, bits)))[0][:width]
 
 
 class Codes:
     """One-bit codes of a block of vectors, with their correction numbers."""
 
     def __init__(self, rows: np.ndarray):
-        width = rows.shape[1]
-        self.centre, self.rotation = rows.mean(axis=0), _rotation(width)
+        size = max(CODE_BITS, -(-rows.shape[1] // 8) * 8)
+        self.centre, self.rotation = rows.mean(axis=0), _rotation(rows.shape[1], size)
         rest = rows - self.centre
         length = np.linalg.norm(rest, axis=1)
         turned = rest @ self.rotation / np.where(length > 0, length, 1)[:, None]
-        self.bits = _packed(turned > 0)
-        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=float)
+        self.bits = np.packbits(turned > 0, axis=1)
         # the cosine between a code and what it stands for; a vector at the centre needs no code
-        cosine = np.where(length > 0, np.abs(turned).sum(axis=1) / math.sqrt(width), 1)
-        self.scale = length / cosine / math.sqrt(width)
-        self.error = length * np.sqrt(np.maximum(1 - cosine**2, 0)) / cosine / math.sqrt(max(width - 1, 1))
+        cosine = np.where(length > 0, np.abs(turned).sum(axis=1) / math.sqrt(size), 1)
+        self.scale = length / cosine / math.sqrt(size)
+        self.error = length * np.sqrt(np.maximum(1 - cosine**2, 0)) / cosine / math.sqrt(size - 1)
         self.to_centre = rows @ self.centre
 
-    def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated inner product of each vector with ``query``, and the bound on its error."""
-        rest = query - self.centre
-        turned = rest @ self.rotation
-        low = turned.min()
-        step = max(turned.max() - low, 1e-300) / (2**QUERY_BITS - 1)
-        level = np.rint((turned - low) / step).astype(np.int64)
-        total = low * self.ones
-        for k in range(QUERY_BITS):
-            plane = _packed((level >> k & 1)[None, :] > 0)
-            total += step * 2**k * np.bitwise_count(self.bits & plane).sum(axis=1)
-        inner = self.scale * (2 * total - (low * len(level) + step * level.sum()))
-        rounding = self.scale * step / 2 * len(level)
-        return self.to_centre + rest @ self.centre + inner, DEVIATIONS * np.linalg.norm(rest) * self.error + rounding + 1e-9
+    def estimate(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the estimated inner product with each vector, and the bound on its error."""
+        for at in range(0, len(queries), TOGETHER):
+            rest = queries[at : at + TOGETHER] - self.centre
+            signs = np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
+            inner = (rest @ self.rotation).astype(np.float32) @ signs.T
+            for own, length, base in zip(inner, np.linalg.norm(rest, axis=1), rest @ self.centre, strict=True):
+                yield own * self.scale + self.to_centre + base, DEVIATIONS * length * self.error + 1e-5 * length * self.scale
 
 
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> list[np.ndarray]:
     """[query ids, ids, inner products] of each query's ``k`` nearest rows other than itself; ties go to smaller ids."""
-    codes, found = Codes(rows), []
-    for query_id, query in zip(query_ids, queries, strict=True):
-        about, error = codes.estimate(query)
-        about[ids == query_id] = -np.inf
-        least = np.partition(about - error, -k)[-k] if len(ids) > k else -np.inf
-        near = np.flatnonzero((about + error >= least) & (ids != query_id))
-        exact = (rows[near] * query).sum(axis=1)
+    found = []
+    for query_id, query, (about, error) in zip(query_ids, queries, Codes(rows).estimate(queries), strict=True):
+        other = ids != query_id
+        about[~other] = -np.inf
+        floor = -np.inf
+        if other.sum() > k:
+            # k exact products are a floor that the k nearest reach
+            floor = (rows[np.argpartition(about, -k)[-k:]] @ query).min() - 1e-9
+        near = np.flatnonzero((about + error >= floor) & other)
+        exact = np.einsum("ij,j->i", rows[near], query)
         top = np.lexsort((ids[near], -exact))[:k]
         found.append((np.full(len(top), query_id), ids[near][top], exact[top]))
     return [np.concatenate(x) for x in zip(*found, strict=True)]
