@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import Words, mix, text_slices
+from tillroll.llm.words import SLICE_BYTES, Words, mix, text_slices
 from tillroll.workspace import staged
 
 LONGEST = 5
@@ -52,23 +52,33 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return cased.groupBy("lang", F.translate("word", _CAPITALS, _CAPITALS.lower()).alias("word")).agg(F.sum("n").alias("n"))
 
 
+def _plain_parts(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """A text column in parts of about ``SLICE_BYTES`` with their first rows; marks are written as line breaks, null as empty."""
+    column = column.cast(pa.large_string()).fill_null("")
+    _, offsets, raw = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    row = 0
+    while raw is not None and row < len(column):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        plain = pa.py_buffer(_PLAIN[np.frombuffer(raw, np.uint8)[offsets[row] : offsets[stop]]])
+        yield row, pa.Array.from_buffers(pa.large_string(), stop - row, [None, pa.py_buffer(offsets[row : stop + 1] - offsets[row]), plain])
+        row = stop
+
+
 def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of a batch (salt, text): first row, words, the left word of each neighbouring pair, its text, the pair's hash."""
-    text = batch.column("text").cast(pa.large_string()).fill_null("")
+    """For parts of a batch (salt, text): first row, words, the left word of each neighbouring pair, the text of each word, the pairs' hashes."""
     salt = batch.column("salt").to_numpy().view(np.uint64)
-    _, offsets, raw = text.buffers()
-    if raw is None:
-        return
-    plain = pa.py_buffer(_PLAIN[np.frombuffer(raw, np.uint8)])
-    for row, _, words in text_slices(pa.Array.from_buffers(pa.large_string(), len(text), [None, offsets, plain], offset=text.offset)):
-        if len(words.start) < 2:
-            continue
-        of_text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        breaks = np.concatenate([[0], np.cumsum(_BREAK[words.data])])
-        left = np.flatnonzero((of_text[1:] == of_text[:-1]) & (breaks[words.start[1:]] == breaks[words.end[:-1]]))
-        hashes = words.hashes()
-        key = mix((hashes[left] ^ salt[row + of_text[left]]) * np.uint64(3) + hashes[left + 1])
-        yield row, words, left, of_text, key
+    for first, part in _plain_parts(batch.column("text")):
+        for row, _, words in text_slices(part):
+            if len(words.start) < 2:
+                continue
+            of_text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+            # every second stretch is a gap: from the end of a word to the start of the next
+            edges = np.stack([words.end[:-1], words.start[1:]], axis=1).ravel()
+            broken = np.maximum.reduceat(_BREAK[words.data], edges)[::2]
+            left = np.flatnonzero((of_text[1:] == of_text[:-1]) & ~broken)
+            hashes = words.hashes()
+            yield first + row, words, left, of_text, mix((hashes[left] ^ salt[first + row + of_text[left]]) * np.uint64(3) + hashes[left + 1])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
