@@ -84,3 +84,19 @@ def test_phone_numbers_of_several_countries(spark):
         assert re.sub(r"\d", "0", new_one) == re.sub(r"\d", "0", one) and re.sub(r"\d", "0", new_two) == re.sub(r"\d", "0", two)
         assert new_one.split()[0] == one.split()[0] and new_one != one and new_two != two
         assert re.sub(r"\D", "", new_one)[-9:] == re.sub(r"\D", "", new_two)[-9:]
+
+
+def test_every_value_gets_a_surrogate(spark):
+    # secrets, addresses and names are made up for this test
+    values = ["******", "пароль", "a", "b", "1", "--", "geheim1"]
+    texts = [f"password={v} end" for v in values]
+    texts += ["mail a@" + "x." * 20_000 + "com now", "Mr " + "la " * 5_000 + "end", "Mr Παπαδόπουλος came", "Mr Łukasz came", "Dr. Anna Schmidt came"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    secrets = [new[k].removeprefix("password=").removesuffix(" end") for k in range(len(values))]
+    assert len(set(secrets)) == len(values) and not set(secrets) & set(values)
+    assert all("а" <= c <= "я" for c in secrets[1])
+    at = len(values)
+    assert "x.x." not in new[at] and new[at].endswith(".com now") and new[at + 1] == texts[at + 1]
+    assert "Παπαδόπουλ" not in new[at + 2] and all("Α" <= c <= "ώ" for c in new[at + 2].split()[1])
+    assert "Łukasz" not in new[at + 3] and "Anna" not in new[at + 4] and "Schmidt" not in new[at + 4]

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bit_filter import bit_table, passes
+
 
 def fold(column: str = "doc_id") -> Column:
     """A fixed fifth of all documents, 0 to 4; fold 0 is held out from learning."""
@@ -12,9 +18,21 @@ def fold(column: str = "doc_id") -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: list[int]) -> DataFrame:
-    """(text, label) of all labelled documents in ``folds``; null labels are left out."""
+    """(text, label) of all labelled documents in ``folds``; null labels are left out.
+
+    A bit table of the labelled ids first drops nearly all other documents, so
+    that only labelled texts are shuffled, however many labels there are.
+    """
     known = labels.where(fold().isin(folds)).select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    return docs.where(fold().isin(folds)).select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(known.select(F.xxhash64(F.col("doc_id").cast("long")).alias("key"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch.column("key").to_numpy().view(np.uint64), table.value))).select(["doc_id", "text"])
+
+    own = docs.where(fold().isin(folds)).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    own = own.withColumn("key", F.xxhash64("doc_id")).mapInArrow(keep, "doc_id long, text string")
+    return own.join(known.hint("merge"), "doc_id").select("text", "label")
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.bit_filter import bit_table, passes
 from tillroll.llm.words import SLICE_BYTES, Words, mix, text_slices
 from tillroll.workspace import staged
 
@@ -40,8 +41,6 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(_MARKS)] = 0x0A
 _BREAK = np.zeros(256, bool)
 _BREAK[0x0A:0x0E] = True
-#: The frequent hashes are sent to all tasks as this many bits, whatever the size of the corpus.
-FILTER_BITS = 27
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -100,19 +99,8 @@ def _phrases(words: Words, first: np.ndarray, size: int) -> pa.Array:
 
 
 def _frequent(counts: DataFrame, least_count: int) -> np.ndarray:
-    """Which hashes of ``counts`` (key, n) are frequent, as ``2**FILTER_BITS`` bits; a few others share their bits."""
-    known = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    rows = known.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
-    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist(), strict=True):
-        out[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def _is_in(key: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slot = (key & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1) > 0
+    """The frequent hashes of ``counts`` (key, n) as a bit table."""
+    return bit_table(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
 def _merge(text: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +129,7 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: i
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, left, of_text, key in _pairs(batch):
-                kept = _is_in(key, known[0].value)
+                kept = passes(key, known[0].value)
                 yield _relation(of_text[left][kept], left[kept], key[kept], len(words.first) - 1)
 
     def longer(semi_join) -> Callable:
@@ -149,7 +137,7 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: i
             for batch in batches:
                 text = np.repeat(np.arange(batch.num_rows), batch.column("at").value_lengths().to_numpy())
                 at, key = (batch.column(c).flatten().to_numpy() for c in ("at", "key"))
-                kept = _is_in(key.view(np.uint64), semi_join.value)
+                kept = passes(key.view(np.uint64), semi_join.value)
                 text, at, key = text[kept], at[kept], key[kept].view(np.uint64)
                 here, key = _merge(text, at, key)
                 yield _relation(text[here], at[here], key, batch.num_rows)
@@ -165,7 +153,7 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: i
         for batch in batches:
             for row, words, at, of_text, key in _pairs(batch):
                 for size, bits in enumerate(known, 2):
-                    kept = _is_in(key, bits.value)
+                    kept = passes(key, bits.value)
                     at, key = at[kept], key[kept]
                     _, first, n = np.unique(key, return_index=True, return_counts=True)
                     lang = batch.column("lang").take(pa.array(row + of_text[at[first]]))

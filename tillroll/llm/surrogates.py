@@ -9,8 +9,8 @@ replacement drawn from a keyed digest of its value:
   phone keeps its country code, a card its first digit and a valid check digit,
   an access key its prefix, an address its top-level domain;
 - gender and script: titles, initials and particles such as "von" stay, a name
-  keeps its last letter, and vowels and consonants are replaced within Latin or
-  Cyrillic;
+  keeps its last letter, and letters are replaced within their script, vowels by
+  vowels;
 - coreference: one value has one surrogate in all documents, however a phone or
   card number is spaced, with or without its country code, and whatever case an
   address or a name has;
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from tillroll.workspace import staged
 
-TITLES = "Mr|Mrs|Ms|Herr|Herrn|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа"
+TITLES = "Dr|Prof|Mr|Mrs|Ms|Herr|Herrn|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа"
 MARKERS = "password|passwd|secret|token|api_key|apikey"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: One character class for all parts of the domain: a repeated group would need a stack frame for each part.
+EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 #: With a country code; by three, three and four digits; then the national forms of France, Germany and Britain, and Spain.
 PHONE = "|".join(
@@ -50,17 +51,29 @@ PHONE = "|".join(
 COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-SECRET = rf"(?<=\b(?i:{MARKERS}) ?[=:] ?[\"']?)[^\s\"']{{6,}}"
+#: After a colon stands prose as well, so short words there are none.
+SECRET = rf"(?:(?<=\b(?i:{MARKERS}) ?= ?[\"']?)[^\s\"']+|(?<=\b(?i:{MARKERS}) ?: ?[\"']?)[^\s\"']{{6,}})"
 #: A value starts and ends at a word boundary of its own.
 ENTITY = rf"(?<![\p{{L}}\d_.%+-])(?:{EMAIL}|{ACCESS_KEY}|{IP}|{CARD}|{PHONE}|{SECRET})(?![\p{{L}}\d_])"
-_PARTICLES = r"(?:(?:von|vom|van|der|den|ter|zu|zum|zur|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’])*"
+_PARTICLES = r"(?:(?:von|vom|van|der|den|ter|zu|zum|zur|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’]){0,4}"
 _NAME_PART = rf"{_PARTICLES}(?:\p{{Lu}}\.|\p{{Lu}}['’]?\p{{L}}+(?:['’-]\p{{Lu}}\p{{L}}+)*)"
-#: What follows a title: up to five words of a name.
-TITLED = rf"(?<!\p{{L}})(?:{TITLES})(?:\.\s?|\s)(?:(?:Dr|Prof)\.? ?)*({_NAME_PART}(?: {_NAME_PART}){{0,4}})(?!\p{{L}})"
+#: What follows a title; no name has more than thirty words.
+TITLED = rf"(?<!\p{{L}})(?:{TITLES})(?:\.\s?|\s)(?:(?:Dr|Prof)\.? ?)*({_NAME_PART}(?: {_NAME_PART}){{0,29}})(?!\p{{L}})"
 #: Texts without any of this hold no entity and skip the search.
 HINT = rf"[0-9@]|(?i:{MARKERS})|{TITLES}"
 
-_VOWELS, _CONSONANTS = ("aeiou", "аеиоу"), ("bdfglmnprst", "бвдлмнрст")
+#: Per script: which letters are vowels, what replaces vowels, and what replaces all others.
+SCRIPTS = {
+    "Latin": ("aeiouà-æè-ïò-öù-üāăąēĕėęěīĭįıōŏőūŭůűų", "aeiou", "bdfglmnprst"),
+    "Cyrillic": ("аеёиоуыэюяіїє", "аеиоу", "бвдлмнрст"),
+    "Greek": ("αάεέηήιίϊΐοόυύϋΰωώ", "αειου", "βγδκλμνπρστ"),
+    "Arabic": ("اويى", "اوي", "بتدرسعفلمن"),
+    "Hebrew": ("אוי", "אוי", "בגדהלמנרשת"),
+    "Han": ("", "", "王李张刘陈杨赵黄周吴"),
+    "Hangul": ("", "", "김이박최정강조윤장임"),
+    "Hiragana": ("あいうえお", "あいうえお", "かきさたなはまやらわ"),
+    "Katakana": ("アイウエオ", "アイウエオ", "カキサタナハマヤラワ"),
+}
 _DIGEST_BYTES = 64
 
 
@@ -105,12 +118,13 @@ def _letter(letter: Column, of: Column, digest: Column, place: Column) -> Column
     """The replacement of one letter or digit; ``place`` counts those to its right."""
     small, name = F.lower(letter), of == "name"
     alphabet = F.when(small.rlike("[0-9]"), F.when(of == "phone", "23456789").otherwise("0123456789"))
-    for letters in (*_VOWELS, *_CONSONANTS):
-        script = "а-я" if letters[0] > "z" else "a-zß-ÿ"
-        vowels = "аеёиоуыэюя" if letters[0] > "z" else "aeiouà-æè-ïò-öù-ü"
-        which = small.rlike(f"[{script}]") & (small.rlike(f"[{vowels}]") if letters in _VOWELS else ~small.rlike(f"[{vowels}]"))
-        alphabet = alphabet.when(name & which, letters)
-    alphabet = alphabet.when(small.rlike("[a-f]") & (of == "secret"), "abcdef").when(small.rlike("[a-z]"), "abcdefghijklmnopqrstuvwxyz")
+    # other kinds keep the wider choice among plain Latin letters
+    by_script = name | ~small.rlike("[a-z]")
+    for script, (vowels, for_vowels, for_others) in SCRIPTS.items():
+        if vowels:
+            alphabet = alphabet.when(by_script & small.rlike(f"[{vowels}]"), for_vowels)
+        alphabet = alphabet.when(by_script & small.rlike(rf"\p{{Is{script}}}"), for_others)
+    alphabet = alphabet.when(small.rlike("[a-f]") & (of == "secret"), "abcdef").when(small.rlike(r"\p{L}"), "abcdefghijklmnopqrstuvwxyz")
     keeps = F.when(of == "phone", place >= F.length("value")).when(of == "key", place >= 16).when(name, place == 0).otherwise(F.lit(False))
     new = F.substring(alphabet, 1 + _draw(digest, place) % F.length(alphabet), F.lit(1))
     new = F.when(letter != small, F.upper(new)).otherwise(new)
@@ -132,10 +146,14 @@ def with_surrogates(found: DataFrame, key: str) -> DataFrame:
     check = (10 - F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10) % 10
     card = F.concat(F.substring(entity, 1, 1), F.substring("drawn", F.lit(2), F.length("drawn") - 2), check.cast("string"))
     octets = F.concat_ws(".", 1 + _draw(digest, F.lit(0)) % 223, *(_draw(digest, F.lit(k)) for k in (1, 2, 3)))
-    # short names and addresses run out of surrogates; later attempts are longer
+    # short names, secrets and addresses run out of surrogates; later attempts are longer
     longer = F.translate(F.substring(digest, F.lit(65), F.greatest(attempt - 2, F.lit(0))), "0123456789", "ghijklmnop")
     cases = F.when(of == "email", F.concat("drawn", longer, F.lit("@example."), F.substring_index(entity, ".", -1)))
-    cases = cases.when(of == "ip", octets).when(of == "card", card).when(of == "name", F.concat("drawn", longer)).otherwise(F.col("drawn"))
+    cases = cases.when(of == "ip", octets).when(of == "card", card).when(of == "name", F.concat("drawn", longer))
+    # a secret without letters and digits, such as asterisks, is replaced as a whole
+    own = F.translate(F.substring(digest, F.lit(1), F.greatest(F.length(entity), F.lit(8))), "0123456789", "ghijklmnop")
+    drawn = F.when(entity.rlike(r"[\p{L}\d]"), F.col("drawn")).otherwise(own)
+    cases = cases.when(of == "secret", F.concat(drawn, longer)).otherwise(F.col("drawn"))
     return found.withColumn("surrogate", cases).drop("digest", "body", "letters", "drawn", "digits")
 
 
@@ -161,7 +179,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; all rows and other columns stay as they are.
 
     Needs ``doc_id`` and ``text``; rows without or with a repeated doc_id are
-    treated like any other. A text without personal data comes back unchanged, a
+    treated like any other, and texts are read to their end whatever their
+    length. A text without personal data comes back unchanged, a
     null text stays null, an empty table stays empty.
     """
     # one value has one surrogate everywhere, so texts that share a key do each other no harm
