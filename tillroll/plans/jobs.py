@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import checks, clean, profile, sales, star, stock_items
 from tillroll.schemas import KEY, RAW_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
-from tillroll.sources import tables
+from tillroll.sources import csv_blocks, tables
 from tillroll.workspace import new_run_id, reuse, work_path
 
 
@@ -182,11 +182,29 @@ def full_refresh_job(spark: SparkSession, raw: DataFrame, root: str, database: s
 
     Returns the gate report. A failed gate raises before any table changes.
     """
+    return refresh_tables(spark, raw, root, database)[1]
+
+
+def refresh_tables(spark: SparkSession, raw: DataFrame, root: str, database: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The staged clean lines and the gate report of one refresh, see :func:`full_refresh_job`."""
     own = f"{root}/runs/{new_run_id()}"
     run = run_cleaning(raw, f"{own}/clean_lines", f"{own}/quarantine")
     report = validate_staged(run.clean, f"{own}/gate_report")
     load_star(spark, run.clean, f"{root}/published", database)
-    return report
+    return run.clean, report
+
+
+def refresh_from_deliveries(spark: SparkSession, path: str, root: str, database: str | None = None) -> DataFrame:
+    """The daily refresh from the delivered CSV files under ``path``; returns the clean lines of this run.
+
+    Large files are read in several pieces. Records that do not fit the declared
+    columns are quarantined with their file and original text, rejected rows
+    with their reasons. A failed gate raises and leaves the published tables as
+    they were; a rerun gives the same tables.
+    """
+    accepted, unreadable = csv_blocks.read_deliveries(spark, path)
+    unreadable.write.parquet(f"{root}/runs/{new_run_id()}/unreadable_records")
+    return refresh_tables(spark, accepted, root, database)[0]
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
