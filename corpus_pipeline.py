@@ -7,7 +7,7 @@ but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import queries
@@ -22,6 +22,8 @@ from tillroll.workspace import staged
 
 #: Copies from this similarity on count as one document.
 NEAR_COPY = 0.8
+#: A word with the space after it; the first one also with the space before it.
+WORD_WITH_SPACE = r"(?:\A[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,8 +62,23 @@ def reach_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training sequences as pieces of documents, see ``pack_documents``."""
-    return pack_documents(docs.select("doc_id", "source", word_count("text").alias("n_tokens"), F.xxhash64("text").alias("cluster")))
+    """The training sequences as pieces of documents with their texts, see ``pack_documents``.
+
+    ``start`` counts the words before a piece. The pieces of a document, joined
+    in order, give its text back. A document that is read several times is
+    packed once for each time.
+    """
+    of_text = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", "source", word_count("text").alias("n_tokens"), F.xxhash64("text").alias("cluster"), of_text.alias("row_text"))
+    copy = F.row_number().over(Window.partitionBy("row_text").orderBy("source"))
+    rows = staged(rows.withColumn("row", F.xxhash64("row_text", copy)), "rows-to-pack")
+    pieces = pack_documents(rows.select(F.col("row").alias("doc_id"), "source", "n_tokens", "cluster")).withColumnRenamed("doc_id", "row")
+    pieces = pieces.join(rows.select("row", "row_text", "doc_id"), "row")
+    texts = docs.select(of_text.alias("row_text"), "text").dropDuplicates(["row_text"])
+    words = F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE), F.lit(0))
+    part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("n_tokens").cast("int")), "")
+    text = F.when(F.col("n_tokens") > 0, part).otherwise(F.col("text"))
+    return pieces.join(texts, "row_text").select("bin_id", "doc_id", "start", "n_tokens", "source", text.alias("text"))
 
 
 STAGES = [

@@ -84,3 +84,25 @@ def test_merging_archives_after_a_stop_ends_with_the_same_tables(spark, scratch_
         assert compare.diff(spark.table(name).collect(), rows.collect()) == "", name
     again = landing.merge_archives(spark, listed, scratch_dir).collect()
     assert all(r.rows_added == 0 and r.rows_before == r.rows_after == want[r.table_name].count() for r in again)
+
+
+def test_a_repeated_batch_never_hides_served_rows(spark, scratch_dir):
+    stock = spark.createDataFrame([("OLD", "mug", 1.0)], "StockCode string, Description string, UnitPrice double")
+    spark.sql("CREATE DATABASE IF NOT EXISTS replayed")
+    catalog.publish_tables(spark, {STOCK_TABLE: stock}, scratch_dir, "replayed")
+    name, seen = f"replayed.{STOCK_TABLE}", []
+
+    @F.udf("string")
+    def stop(_):
+        raise RuntimeError("made up: the job stops while it writes")
+
+    catalog.append_rows(spark, stock, name, "batch-0")
+    for part in ("batch-0", "batch-1"):
+        try:
+            catalog.append_rows(spark, stock.withColumn("StockCode", stop("StockCode")), name, part)
+        except Exception:
+            pass
+        spark.catalog.refreshTable(name)
+        seen.append(spark.table(name).count())
+    catalog.append_rows(spark, stock, name, "batch-1")
+    assert seen == [2, 2] and spark.table(name).count() == 3
