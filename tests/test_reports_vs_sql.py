@@ -54,6 +54,8 @@ CASES = {
     "stock_lookup_batch": (reports.stock_lookup_batch, reports_sql.STOCK_LOOKUP_BATCH),
     "customer_segments": (reports.customer_segments, reports_sql.CUSTOMER_SEGMENTS),
     "match_cancellations": (reports.match_cancellations, reports_sql.MATCH_CANCELLATIONS),
+    "product_versions": (jobs.product_versions, reports_sql.PRODUCT_VERSIONS),
+    "invoice_number_gaps": (reports.invoice_number_gaps, reports_sql.INVOICE_NUMBER_GAPS),
     "products_bought_together": (reports.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER),
 }
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import checks, clean, profile, sales, star, stock_items
+from tillroll.operators import checks, clean, history, profile, sales, star, stock_items
 from tillroll.schemas import KEY, RAW_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import csv_blocks, tables
@@ -26,6 +26,10 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", new_run_id(), name)
 
 
+#: The published history of the stock table.
+VERSIONS_TABLE = "product_versions"
+
+
 class AccountingError(RuntimeError):
     """Input rows do not equal clean plus rejected plus removed rows."""
 
@@ -177,6 +181,13 @@ def star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_star(spark, clean_lines, work_path(spark, "published"))
 
 
+def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish which description and price each product code had from when until when; returns the table."""
+    versions = history.product_versions(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+    catalog.publish_tables(spark, {VERSIONS_TABLE: versions}, work_path(spark, "published"))
+    return spark.table(VERSIONS_TABLE)
+
+
 def full_refresh_job(spark: SparkSession, raw: DataFrame, root: str, database: str | None = None) -> DataFrame:
     """Clean, gate and publish; publish nothing unless every gate passes.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, checks, clean, profile, purchases, sales, star, stock_items
+from tillroll.operators import approx, checks, clean, history, profile, purchases, sales, star, stock_items
 from tillroll.sources import tables
 from tillroll.workspace import reuse
 
@@ -303,3 +303,8 @@ def match_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, tables_dir: str, min_percent: float = 1) -> DataFrame:
     """Product codes often on one invoice, with confidence and lift."""
     return purchases.products_bought_together(clean_lines(spark, tables_dir), min_percent)
+
+
+def invoice_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers missing from the orders, and how many of them were delivered but rejected."""
+    return history.invoice_number_gaps(fact_orders(spark, tables_dir), raw_lines(spark, tables_dir))

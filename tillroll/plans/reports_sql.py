@@ -594,3 +594,39 @@ SELECT code_a, code_b, p.baskets, p.baskets / a.baskets AS confidence_ab, p.bask
 FROM pairs p JOIN codes a ON a.StockCode = code_a JOIN codes b ON b.StockCode = code_b CROSS JOIN total
 WHERE p.baskets * 100 >= total.baskets
 """
+
+PRODUCT_VERSIONS = f"""
+WITH {CLEAN_LINES}, pairs AS (
+  SELECT StockCode, CAST(InvoiceDate AS DATE) AS day, Description, UnitPrice, count(*) AS n
+  FROM clean GROUP BY ALL
+), daily AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY StockCode, day ORDER BY n DESC, Description NULLS LAST, UnitPrice NULLS LAST
+  ) AS place
+  FROM pairs
+), marked AS (
+  SELECT *, lag(day) OVER w IS NULL
+            OR lag(Description) OVER w IS DISTINCT FROM Description
+            OR lag(UnitPrice) OVER w IS DISTINCT FROM UnitPrice AS starts
+  FROM daily WHERE place = 1
+  WINDOW w AS (PARTITION BY StockCode ORDER BY day)
+)
+SELECT StockCode, day AS valid_from, lead(day) OVER (PARTITION BY StockCode ORDER BY day) AS valid_to,
+       Description, UnitPrice
+FROM marked WHERE starts
+"""
+
+INVOICE_NUMBER_GAPS = f"""
+WITH {CLEAN_LINES}, numbers AS (
+  SELECT DISTINCT CAST(regexp_extract(InvoiceNo, '^[A-Za-z]?([0-9]+)$', 1) AS BIGINT) AS number
+  FROM clean WHERE regexp_full_match(InvoiceNo, '[A-Za-z]?[0-9]{{1,18}}')
+), delivered AS (
+  SELECT DISTINCT CAST(regexp_extract(InvoiceNo, '^[A-Za-z]?([0-9]+)$', 1) AS BIGINT) AS number
+  FROM normalised WHERE regexp_full_match(InvoiceNo, '[A-Za-z]?[0-9]{{1,18}}')
+), gaps AS (
+  SELECT lag(number) OVER (ORDER BY number) + 1 AS first_number, number - 1 AS last_number FROM numbers
+)
+SELECT first_number, last_number, last_number - first_number + 1 AS missing,
+       (SELECT count(*) FROM delivered WHERE number BETWEEN first_number AND last_number) AS delivered
+FROM gaps WHERE first_number <= last_number
+"""
