@@ -56,6 +56,8 @@ CASES = {
     "match_cancellations": (reports.match_cancellations, reports_sql.MATCH_CANCELLATIONS),
     "product_versions": (jobs.product_versions, reports_sql.PRODUCT_VERSIONS),
     "invoice_number_gaps": (reports.invoice_number_gaps, reports_sql.INVOICE_NUMBER_GAPS),
+    "delivery_drift": (reports.delivery_drift, reports_sql.DELIVERY_DRIFT),
+    "similar_products": (reports.similar_products, reports_sql.SIMILAR_PRODUCTS),
     "products_bought_together": (reports.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER),
 }
 

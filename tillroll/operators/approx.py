@@ -9,8 +9,9 @@ sketch per task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_number
@@ -23,6 +24,9 @@ DISTINCT_RSD = 0.01
 # The line-key estimate is one number over all lines: five standard deviations stay within 2%.
 LINE_KEYS_RSD = 0.004
 
+# Base-2 logarithm of the slots of a stored daily sketch: a standard error of 0.8% in at most 16 KB a day.
+DAILY_SKETCH_SLOTS = 14
+
 # GK accuracy for quantiles: the rank error is at most n / accuracy, far
 # inside the 1% rank bound the price report promises.
 QUANTILE_ACCURACY = 10_000
@@ -65,3 +69,35 @@ def approx_distinct_line_keys(kept: DataFrame, key: Sequence[str] = KEY, rsd: fl
         F.count("*").alias("kept_rows"),
         F.approx_count_distinct(F.struct(*key), rsd).cast("double").alias("distinct_keys_est"),
     )
+
+
+def daily_customers(clean: DataFrame) -> DataFrame:
+    """Per invoice day, a mergeable sketch of its distinct customers, to be stored."""
+    return clean.groupBy(F.to_date("InvoiceDate").alias("day")).agg(F.hll_sketch_agg("CustomerID", DAILY_SKETCH_SLOTS).alias("customers"))
+
+
+def customers_of_periods(daily: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Per day of ``daily`` and length, the estimated distinct customers of the ``days`` days ending on ``last_day``.
+
+    ``daily`` is what :func:`daily_customers` gives. The days are cut into blocks as
+    long as the period. A period then is the start of one block and the end of the
+    block before, and both are running merges, so each estimate merges two sketches,
+    however long the period.
+    """
+    number = F.unix_date("day")
+    periods = []
+    for days in dict.fromkeys(lengths):
+        block = F.floor(number / days)
+        by_day = Window.partitionBy("block").orderBy("day")
+        to_end = Window.partitionBy("block").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        merged = lambda rows: F.hll_union_agg("customers").over(rows)
+        blocks = daily.withColumn("block", block)
+        starts = blocks.select("day", "block", merged(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("start"))
+        # The period's first day that has lines; one row a day, so a single task sorts them.
+        first = F.min("day").over(Window.orderBy(number).rangeBetween(1 - days, 0))
+        ends = blocks.select(F.col("day").alias("first"), F.col("block").alias("first_block"), merged(to_end).alias("end"))
+        reached = starts.join(daily.select("day", first.alias("first")), "day").join(ends, "first")
+        whole = F.when(F.col("block") == F.col("first_block"), F.col("start")).otherwise(F.hll_union("start", "end"))
+        estimate = F.hll_sketch_estimate(whole).cast("double")
+        periods.append(reached.select(F.col("day").alias("last_day"), F.lit(days).alias("days"), estimate.alias("customers_est")))
+    return reduce(DataFrame.union, periods)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import dedup_first
+from tillroll.operators.running import running_totals
 from tillroll.schemas import CUSTOMERS_TABLE, FACT_TABLE, KEY, STAR_COLUMNS, STOCK_TABLE
 
 
@@ -108,6 +109,21 @@ def orders_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def order_history_pages(fact: DataFrame, page_lines: int = 1000) -> DataFrame:
+    """Per customer, their fact lines in pages: CustomerID, page (from 0), lines.
+
+    The pages of a customer, read in turn, give the list of :func:`orders_by_customer`.
+    All but the last hold ``page_lines`` lines. Positions come from running totals over
+    the sorted lines, so the largest account is never one row or one task.
+    """
+    order = ("InvoiceDate", "InvoiceNo", "StockCode", "Quantity")
+    placed = running_totals(fact.select("CustomerID", *order, F.lit(1).alias("place")), ("CustomerID",), order, ("place",))
+    page = F.floor((F.col("running_place") - 1) / page_lines).alias("page")
+    pages = placed.groupBy("CustomerID", page).agg(F.array_sort(F.collect_list(F.struct(*order))).alias("sorted"))
+    fields = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate")
+    return pages.select("CustomerID", "page", F.transform("sorted", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("lines"))
+
+
 def stock_lookup(stock: DataFrame, code: str = "SHIP") -> DataFrame:
     """The stock rows of one product code, compared exactly."""
     return stock.filter(F.col("StockCode") == F.lit(code))

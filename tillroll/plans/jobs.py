@@ -9,16 +9,17 @@ input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import checks, clean, history, profile, sales, star, stock_items
+from tillroll.operators import approx, checks, clean, history, keys, profile, sales, star, stock_items
 from tillroll.schemas import KEY, RAW_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import csv_blocks, tables
-from tillroll.workspace import new_run_id, reuse, work_path
+from tillroll.workspace import new_run_id, reuse, staged, work_path
 
 
 def run_path(spark: SparkSession, name: str) -> str:
@@ -28,6 +29,8 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 #: The published history of the stock table.
 VERSIONS_TABLE = "product_versions"
+#: The published sketches of each day's customers.
+DAILY_CUSTOMERS_TABLE = "daily_customers"
 
 
 class AccountingError(RuntimeError):
@@ -188,6 +191,24 @@ def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(VERSIONS_TABLE)
 
 
+def distinct_customers_any_period(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = (7, 28, 91)) -> DataFrame:
+    """Estimated distinct customers of the periods of each length that end on each day.
+
+    Publishes one sketch per day and answers from those; other periods can be
+    answered from the same table with :func:`approx.customers_of_periods`.
+    """
+    daily = approx.daily_customers(clean.clean_lines(tables.invoice_lines(spark, tables_dir)))
+    catalog.publish_tables(spark, {DAILY_CUSTOMERS_TABLE: daily}, work_path(spark, "published"))
+    return approx.customers_of_periods(spark.table(DAILY_CUSTOMERS_TABLE), lengths)
+
+
+def key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of the clean lines and of each star table."""
+    lines = clean_and_quarantine(spark, tables_dir)
+    star_tables = {name: staged(df, name) for name, df in star.star_tables(lines).items()}
+    return keys.key_report({"clean_lines": lines, **star_tables})
+
+
 def full_refresh_job(spark: SparkSession, raw: DataFrame, root: str, database: str | None = None) -> DataFrame:
     """Clean, gate and publish; publish nothing unless every gate passes.
 

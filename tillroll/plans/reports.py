@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, checks, clean, history, profile, purchases, sales, star, stock_items
+from tillroll.operators import approx, checks, clean, drift, history, profile, purchases, sales, similar, star, stock_items
 from tillroll.sources import tables
 from tillroll.workspace import reuse
 
@@ -308,3 +308,18 @@ def products_bought_together(spark: SparkSession, tables_dir: str, min_percent:
 def invoice_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers missing from the orders, and how many of them were delivered but rejected."""
     return history.invoice_number_gaps(fact_orders(spark, tables_dir), raw_lines(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far quantities and prices of each delivered file lie from the store's previous file."""
+    return drift.delivery_drift(raw_lines(spark, tables_dir))
+
+
+def similar_products(spark: SparkSession, tables_dir: str, min_percent: int = 80) -> DataFrame:
+    """Pairs of product codes whose descriptions share at least ``min_percent`` percent of their words."""
+    return similar.similar_products(dim_stock(spark, tables_dir), min_percent)
+
+
+def order_history_pages(spark: SparkSession, tables_dir: str, page_lines: int = 1000) -> DataFrame:
+    """Each customer's fact lines in order, in pages of ``page_lines``."""
+    return star.order_history_pages(fact_orders(spark, tables_dir), page_lines)

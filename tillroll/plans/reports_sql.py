@@ -630,3 +630,59 @@ SELECT first_number, last_number, last_number - first_number + 1 AS missing,
        (SELECT count(*) FROM delivered WHERE number BETWEEN first_number AND last_number) AS delivered
 FROM gaps WHERE first_number <= last_number
 """
+
+DELIVERY_DRIFT = """
+WITH cells AS (
+  SELECT src_file, 'Quantity' AS column_name, Quantity::DOUBLE AS value FROM invoice_lines
+  UNION ALL SELECT src_file, 'UnitPrice', CASE WHEN NOT isnan(UnitPrice) THEN UnitPrice END FROM invoice_lines
+), files AS (
+  SELECT src_file, column_name, count(value) AS present, 1 - count(value) / count(*) AS missing_share,
+         lag(src_file) OVER (
+           PARTITION BY regexp_extract(src_file, '^(?s:.*/)?'), column_name ORDER BY src_file
+         ) AS previous_file
+  FROM cells GROUP BY src_file, column_name
+), pairs AS (
+  SELECT f.*, p.present AS previous_present, p.missing_share AS previous_missing_share
+  FROM files f JOIN files p ON p.src_file = f.previous_file AND p.column_name = f.column_name
+), steps AS (
+  SELECT p.src_file, p.column_name, value,
+         count(*) FILTER (c.src_file = p.src_file) AS own, count(*) FILTER (c.src_file = p.previous_file) AS earlier
+  FROM pairs p JOIN cells c ON c.column_name = p.column_name AND c.src_file IN (p.src_file, p.previous_file)
+  WHERE value IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT src_file, column_name, sum(own) OVER w AS own, sum(earlier) OVER w AS earlier
+  FROM steps WINDOW w AS (PARTITION BY src_file, column_name ORDER BY value)
+)
+SELECT p.src_file, p.column_name, any_value(previous_file), any_value(missing_share), any_value(previous_missing_share),
+       max(abs(own / nullif(present, 0) - earlier / nullif(previous_present, 0)))
+FROM pairs p LEFT JOIN shares s ON s.src_file = p.src_file AND s.column_name = p.column_name
+GROUP BY p.src_file, p.column_name
+"""
+
+SIMILAR_PRODUCTS = f"""
+WITH {CLEAN_LINES}, described AS (
+  SELECT DISTINCT StockCode, list_sort(list_distinct(
+    list_transform(regexp_extract_all(Description, '[\\p{{L}}\\p{{N}}]+'), lambda w: lower(w)))) AS words
+  FROM clean
+), sets AS (
+  SELECT words, row_number() OVER () AS id FROM (SELECT DISTINCT words FROM described WHERE len(words) > 0)
+), each AS (
+  SELECT id, len(words) AS size, unnest(words) AS word FROM sets
+), pairs AS (
+  SELECT a.id AS a, b.id AS b, count(*) / (a.size + b.size - count(*)) AS similarity
+  FROM each a JOIN each b ON a.word = b.word
+  GROUP BY a.id, b.id, a.size, b.size HAVING count(*) * 100 >= (a.size + b.size - count(*)) * 80
+), codes AS (SELECT id, StockCode FROM described JOIN sets USING (words))
+SELECT x.StockCode AS code_a, y.StockCode AS code_b, max(similarity) AS similarity
+FROM pairs JOIN codes x ON x.id = a JOIN codes y ON y.id = b
+WHERE x.StockCode < y.StockCode GROUP BY ALL
+"""
+
+# Exact counts; the report estimates them.
+DISTINCT_CUSTOMERS_ANY_PERIOD = f"""
+WITH {CLEAN_LINES}, daily AS (SELECT DISTINCT CAST(InvoiceDate AS DATE) AS day, CustomerID FROM clean),
+periods AS (SELECT DISTINCT day AS last_day, unnest([7, 28, 91])::INT AS days FROM daily)
+SELECT last_day, days, count(DISTINCT CustomerID)::DOUBLE AS customers
+FROM periods JOIN daily ON day BETWEEN last_day - (days - 1) AND last_day
+GROUP BY last_day, days
+"""
