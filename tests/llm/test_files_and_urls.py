@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tillroll.llm import token_counts as counts
 from tillroll.llm.token_counts import token_counts
 from tillroll.llm.url_filter import filter_urls
 
@@ -25,6 +26,22 @@ def test_token_counts_of_a_round_trip(spark, width, block):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_large_token_files_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counts, "TASK_BYTES", 1000)
+    rng = random.Random(3)
+    sizes = [rng.choice([0, 5, 40, 900]) for _ in range(80)]
+    folder = tmp_path / "a folder 100% new"
+    folder.mkdir()
+    (folder / "ids.bin").write_bytes(b"".join(b"\7\0" * n + b"\2\0" for n in sizes))
+    (folder / "none.bin").write_bytes(b"")
+    files = spark.read.format("binaryFile").load(str(folder)).select("path", "length")
+    found = counts.token_counts(files, 2, block_bytes=600)
+    assert [r.n_tokens for r in found.orderBy("document").collect()] == sizes
+    twice = counts.token_counts(files.union(files), 2, block_bytes=600).groupBy("document", "n_tokens").count()
+    assert sorted((r.document, r.n_tokens, r["count"]) for r in twice.collect()) == [(k, n, 2) for k, n in enumerate(sizes)]
+    assert counts.token_counts(files.limit(0), 2).count() == 0
+
+
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
 
 

@@ -1,6 +1,7 @@
 """Vector search and vector links against comparisons of every pair."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -61,3 +62,23 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block, tile):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in links.vector_links(frame(spark, rows)).collect()}
     assert got == {i: (count[i], find(i), find(i) == i) for i in root}
     assert links.vector_links(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_very_large_components_are_scored_exactly(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.choice([1.0, -3.0, 0.5, 2.0**19 + 1, -(2.0**30), 1e9]) for _ in range(12)]) for i in range(120)] + [(200, [3e38] * 12)]
+    whole = {i: [math.floor(256 * x) for x in np.array(v, np.float32).astype(float)] for i, v in rows}
+    limit = lambda x: max(1 - 2**63, min(2**63 - 1, x))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for q in (0, 200):
+        scores = sorted((-limit(sum(a * b for a, b in zip(whole[q], v, strict=True))), i) for i, v in whole.items() if i != q)
+        found = top_matches(vectors, vectors.where(f"vec_id = {q}"), candidates=30).orderBy("rank").collect()
+        assert [(-r.score, r.vec_id) for r in found] == scores[:5]
+
+
+def test_vectors_of_doubles_link_in_double_precision(spark):
+    near = [1.0, math.tan(math.acos(0.98)) * (1 - 1e-10)]
+    far = [1.0, math.tan(math.acos(0.98)) * (1 + 1e-10)]
+    rows = [(1, [1.0, 0.0], 0), (2, near, 0), (3, [1.0, 0.0], 1), (4, far, 1)]
+    got = links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: r.n_links for r in got.collect()} == {1: 1, 2: 1, 3: 0, 4: 0}

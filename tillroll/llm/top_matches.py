@@ -25,8 +25,17 @@ from tillroll.llm.vectors import finite, matrix
 SCALE = 256
 BLOCK_DIMENSIONS = 8
 CANDIDATES, QUERIES = 16_384, 2_048
-#: Larger components would take scores out of the range of a long.
-LARGEST = 2.0**18
+#: Scores beyond the range of a long are given as its end; components this large always lead there.
+LARGEST, LARGEST_SCORE = 2.0**200, 2**63 - 1
+
+
+def exact_scores(columns: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole-number vectors (one per column) with ``query``, without rounding."""
+    if np.abs(columns).max(initial=0) * np.abs(query).sum() < 2.0**62:
+        return columns.astype(np.int64).T @ query.astype(np.int64)
+    factors = [int(x) for x in query]
+    scores = (sum(int(x) * y for x, y in zip(row, factors, strict=True)) for row in columns.T)
+    return np.array([max(-LARGEST_SCORE, min(LARGEST_SCORE, x)) for x in scores], np.int64)
 
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> list[np.ndarray]:
@@ -35,6 +44,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
     columns, queries = np.ascontiguousarray(rows.T[order]), queries[:, order]
     cuts = range(0, len(order), BLOCK_DIMENSIONS)
     rest = [np.sqrt((columns[at + BLOCK_DIMENSIONS :] ** 2).sum(axis=0)) for at in cuts]
+    rounding = 1e-9 * np.sqrt((columns**2).sum(axis=0))
     found = []
     for query_id, query in zip(query_ids, queries, strict=True):
         alive = np.flatnonzero(ids != query_id)
@@ -43,11 +53,12 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
             part = slice(at, at + BLOCK_DIMENSIONS)
             score += query[part] @ (columns[part] if len(alive) == len(ids) else columns[part, alive])
             if len(alive) > k:
-                reach = math.sqrt((query[part.stop :] ** 2).sum()) * length[alive] * (1 + 1e-9) + 1e-3
+                reach = math.sqrt((query[part.stop :] ** 2).sum()) * length[alive] + np.linalg.norm(query) * rounding[alive] + 1e-3
                 least = np.partition(score - reach, -k)[-k]
-                keep = score + reach >= least
+                # Scores beyond the range of a long are all equal.
+                keep = score + reach >= (min(least, 0.999 * LARGEST_SCORE) if least > -0.999 * LARGEST_SCORE else -math.inf)
                 alive, score = alive[keep], score[keep]
-        exact = columns[:, alive].astype(np.int64).T @ query.astype(np.int64)
+        exact = exact_scores(columns[:, alive], query)
         top = np.lexsort((ids[alive], -exact))[:k]
         found.append((np.full(len(top), query_id), ids[alive][top], exact[top]))
     return [np.concatenate(x) for x in zip(*found, strict=True)]
@@ -61,11 +72,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates:
     that repeat one, any single row is asked. Rows without vec_id take no part.
     Returns query_id, rank (from 1), vec_id and score: the inner product of
     floor(256 * x) over all components x. A query never matches its own vec_id.
-    Equal scores rank by vec_id. Vectors that are null or hold null, non-finite
-    or very large components (``LARGEST``) take no part; a shorter vector counts
-    as filled up with zeros. Fewer than ``k`` candidates are all returned.
+    Equal scores rank by vec_id. Vectors that are null or hold null or non-finite
+    components take no part; a shorter vector counts as filled up with zeros. Scores
+    that do not fit a long are given as the nearest long. Fewer than ``k`` candidates are all returned.
     """
-    usable = finite("embedding", LARGEST) & F.col("vec_id").isNotNull()
+    usable = finite("embedding") & F.col("vec_id").isNotNull()
     vectors = vectors.where(usable).select("vec_id", "embedding")
     queries = queries.where(usable).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     parts = max(1, math.ceil(vectors.count() / candidates))
@@ -80,7 +91,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates:
             return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
         rows, wanted = matrix(own["embedding"]), matrix(asked["embedding"])
         width = max(rows.shape[1], wanted.shape[1])
-        rows, wanted = (np.floor(np.pad(x, ((0, 0), (0, width - x.shape[1]))) * SCALE) for x in (rows, wanted))
+        rows, wanted = (np.floor(np.pad(x, ((0, 0), (0, width - x.shape[1]))).clip(-LARGEST, LARGEST) * SCALE) for x in (rows, wanted))
         best = best_of_block(asked["vec_id"].to_numpy(), wanted, own["vec_id"].to_numpy(), rows, k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), best, strict=True)))
 

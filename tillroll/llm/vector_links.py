@@ -68,14 +68,14 @@ def _near_intervals(a: np.ndarray, b: np.ndarray, eps: float, same: bool) -> Ite
         todo += [(*x, *y) for x in halves_a for y in halves_b]
 
 
-def _joined(one: dict, two: dict, axes: np.ndarray, cosine: float) -> pa.RecordBatch:
+def _joined(one: dict, two: dict, axes: np.ndarray, cosine: float, number: type) -> pa.RecordBatch:
     """(vector, near, links) of two blocks: how many vectors it links to, and a smaller one that it reaches."""
     same, eps = one["block"] == two["block"], math.sqrt(max(0.0, 2 - 2 * cosine))
     sides = []
     for x in (one, two):
         ids = np.frombuffer(x["ids"], np.int64)
         copies = np.frombuffer(x["copies"], np.int64)
-        sides.append((ids, copies, *_unit(np.frombuffer(x["vectors"], np.float32).reshape(len(ids), -1).astype(float), axes)))
+        sides.append((ids, copies, *_unit(np.frombuffer(x["vectors"], number).reshape(len(ids), -1).astype(float), axes)))
     (ids_a, copies_a, unit_a, place_a), (ids_b, copies_b, unit_b, place_b) = sides
     shift = 0 if same else len(ids_a)
     ids = ids_a if same else np.concatenate([ids_a, ids_b])
@@ -112,6 +112,8 @@ def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     merged = staged(valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
     if merged.isEmpty():
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    kind = merged.schema["embedding"].dataType.simpleString()
+    number = np.float32 if kind == "array<float>" else np.float64
     axes, eps = _axes(merged), math.sqrt(max(1e-6, 2 - 2 * cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                     block = {"block": rows.column("first")[0].as_py(), "label": int(key[0, at]), "size": int(key[1, at])}
                     block |= {"low": cells.min(1).tolist(), "high": cells.max(1).tolist()}
                     block |= {"ids": rows.column("first").to_numpy().tobytes(), "copies": rows.column("copies").to_numpy().tobytes()}
-                    block["vectors"] = rows.column("embedding").flatten().to_numpy().astype(np.float32).tobytes()
+                    block["vectors"] = rows.column("embedding").flatten().to_numpy().astype(number).tobytes()
                     yield pa.RecordBatch.from_pylist([block], schema=block_schema)
 
     block_schema = pa.schema(
@@ -139,7 +141,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         + [(c, pa.binary()) for c in ("ids", "copies", "vectors")]
     )
     typed = merged.select(F.col("label").cast("long").alias("label"), F.size("embedding").cast("long").alias("size"), "first", "copies", "embedding")
-    placed = typed.mapInArrow(place, "label long, size long, first long, copies long, embedding array<float>, c0 int, c1 int, c2 int")
+    placed = typed.mapInArrow(place, f"label long, size long, first long, copies long, embedding {kind}, c0 int, c1 int, c2 int")
     order = ["label", "size", "c0", "c1", "c2", "first"]
     blocks = staged(
         placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
@@ -162,7 +164,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                yield _joined(batch.column("one")[k].as_py(), batch.column("two")[k].as_py(), axes, cosine)
+                yield _joined(batch.column("one")[k].as_py(), batch.column("two")[k].as_py(), axes, cosine, number)
 
     links = staged(pairs.select("one", "two").mapInArrow(join, "vector long, near long, links long"), "vector-links")
     reached = components(links.select(F.col("vector").alias("u"), F.col("near").alias("v"))).withColumnRenamed("node", "first")
