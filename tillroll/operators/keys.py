@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows per column in which repeats are looked for before the whole table is counted.
-PROBE_ROWS = 5_000
+PROBE_ROWS = 1_000
 
 
 def repeated_sets(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
