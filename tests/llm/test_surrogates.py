@@ -100,3 +100,26 @@ def test_every_value_gets_a_surrogate(spark):
     assert "x.x." not in new[at] and new[at].endswith(".com now") and new[at + 1] == texts[at + 1]
     assert "Παπαδόπουλ" not in new[at + 2] and all("Α" <= c <= "ώ" for c in new[at + 2].split()[1])
     assert "Łukasz" not in new[at + 3] and "Anna" not in new[at + 4] and "Schmidt" not in new[at + 4]
+
+
+def test_names_without_a_title(spark):
+    # all persons are made up for this test
+    english, french, russian, prose = replaced(
+        spark,
+        "Dr. Anna Schmidt wrote to Peter Braun. Braun answered; anna is a word here.",
+        "Jean de la Fontaine et Sophie M. Dupont.",
+        "Это Ольга Петрова.",
+        "Peter went home. The Annapolis Road. The secret: patience and time. Token: nothing",
+    )
+    first, last, given, other, again = re.fullmatch(r"Dr\. (\w+) (\w+) wrote to (\w+) (\w+)\. (\w+) answered; anna is a word here\.", english).groups()
+    assert other == again and not {first, last, given, other} & {"Anna", "Schmidt", "Peter", "Braun"}
+    assert not {"Jean", "Fontaine", "Sophie", "Dupont"} & set(re.findall(r"\w+", french)) and " de la " in french and " M. " in french
+    assert "Ольга" not in russian and "Петрова" not in russian and re.fullmatch("Это [А-Я][а-я]+а [А-Я][а-я]+а\\.", russian)
+    assert prose == "Peter went home. The Annapolis Road. The secret: patience and time. Token: nothing"
+
+
+def test_secrets_after_a_colon(spark):
+    # all secrets are made up for this test
+    secrets = ["password: geheimnis", "secret: 'geheimnis'", "secret: geheim12", "api_key: abcdefgh"]
+    for old, new in zip(secrets, replaced(spark, *secrets), strict=True):
+        assert new != old and new.split(":")[0] == old.split(":")[0] and len(new) == len(old)

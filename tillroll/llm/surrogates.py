@@ -1,9 +1,9 @@
 """Replace personal data in texts by keyed surrogates of the same type.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, payment cards,
-access keys, values after markers such as ``password=``, and all words of a name
-after a title, wherever else the same text mentions them. Each gets a
-replacement drawn from a keyed digest of its value:
+access keys, values after markers such as ``password=``, and names: all words
+that follow a title, or a common given name and up to three words after it. Their
+other mentions in the same text are replaced too. Each gets a replacement drawn from a keyed digest of its value:
 
 - format: digits stay digits, letters keep their case, punctuation stays; a
   phone keeps its country code, a card its first digit and a valid check digit,
@@ -29,7 +29,18 @@ from pyspark.sql import functions as F
 from tillroll.workspace import staged
 
 TITLES = "Dr|Prof|Mr|Mrs|Ms|Herr|Herrn|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа"
+#: Common given names in the languages of the corpora, without those that are also everyday words.
+GIVEN_NAMES = (
+    "James|John|Robert|Michael|David|William|Richard|Joseph|Thomas|Christopher|Daniel|Matthew|Anthony|Andrew|Edward|Brian|Kevin|"
+    "Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Nancy|Margaret|Emily|Laura|Emma|"
+    "Peter|Hans|Klaus|Jürgen|Wolfgang|Stefan|Andreas|Markus|Lukas|Anna|Sabine|Monika|Petra|Ursula|Claudia|Julia|Katharina|"
+    "Pierre|Jean|Philippe|Nicolas|François|Jacques|Camille|Nathalie|Isabelle|Sophie|Céline|Élodie|"
+    "Juan|Carlos|José|Javier|Miguel|Alejandro|Antonio|Pablo|María|Carmen|Lucía|Isabel|Ana|"
+    "Иван|Пётр|Сергей|Алексей|Дмитрий|Анна|Мария|Ольга|Елена|Наталья"
+)
 MARKERS = "password|passwd|secret|token|api_key|apikey"
+#: These also stand before a colon in prose.
+WORDS_TOO = "secret|token"
 #: One character class for all parts of the domain: a repeated group would need a stack frame for each part.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
@@ -51,16 +62,20 @@ PHONE = "|".join(
 COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-#: After a colon stands prose as well, so short words there are none.
-SECRET = rf"(?:(?<=\b(?i:{MARKERS}) ?= ?[\"']?)[^\s\"']+|(?<=\b(?i:{MARKERS}) ?: ?[\"']?)[^\s\"']{{6,}})"
+#: After a colon stands prose as well, so short words there are none, nor unquoted ones without a digit after the markers that are words.
+SECRET = (
+    rf"(?:(?<=\b(?i:{MARKERS}) ?= ?[\"']?)[^\s\"']+|(?<=\b(?i:{MARKERS}) ?: ?[\"'])[^\s\"']{{6,}}"
+    rf"|(?<=\b(?i:{MARKERS}) ?: ?)(?:(?<!\b(?i:{WORDS_TOO}) ?: ?)|(?=[^\s\"'\d]*+\d))[^\s\"']{{6,}})"
+)
 #: A value starts and ends at a word boundary of its own.
 ENTITY = rf"(?<![\p{{L}}\d_.%+-])(?:{EMAIL}|{ACCESS_KEY}|{IP}|{CARD}|{PHONE}|{SECRET})(?![\p{{L}}\d_])"
 _PARTICLES = r"(?:(?:von|vom|van|der|den|ter|zu|zum|zur|de|del|della|di|da|dos|du|la|las|los|le|y|bin|al|el) |[dl]['’]){0,4}"
 _NAME_PART = rf"{_PARTICLES}(?:\p{{Lu}}\.|\p{{Lu}}['’]?\p{{L}}+(?:['’-]\p{{Lu}}\p{{L}}+)*)"
 #: What follows a title; no name has more than thirty words.
 TITLED = rf"(?<!\p{{L}})(?:{TITLES})(?:\.\s?|\s)(?:(?:Dr|Prof)\.? ?)*({_NAME_PART}(?: {_NAME_PART}){{0,29}})(?!\p{{L}})"
+UNTITLED = rf"(?<!\p{{L}})(?=\p{{Lu}})((?:{GIVEN_NAMES})(?: {_NAME_PART}){{1,3}})(?!\p{{L}})"
 #: Texts without any of this hold no entity and skip the search.
-HINT = rf"[0-9@]|(?i:{MARKERS})|{TITLES}"
+HINT = rf"[0-9@]|(?i:{MARKERS})|{TITLES}|(?<!\p{{L}})(?=\p{{Lu}})(?:{GIVEN_NAMES}) "
 
 #: Per script: which letters are vowels, what replaces vowels, and what replaces all others.
 SCRIPTS = {
@@ -78,8 +93,9 @@ _DIGEST_BYTES = 64
 
 
 def name_words(text: Column) -> Column:
-    """The words of all names that follow a title in a text, in the cases in which they may return."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), lambda name: F.regexp_extract_all(name, F.lit(r"\p{Lu}\p{L}+"), F.lit(0)))
+    """The words of all names in a text, in the cases in which they may return."""
+    names = F.concat(*(F.regexp_extract_all(text, F.lit(form), F.lit(1)) for form in (TITLED, UNTITLED)))
+    words = F.transform(names, lambda name: F.regexp_extract_all(name, F.lit(r"\p{Lu}\p{L}+"), F.lit(0)))
     return F.array_distinct(F.flatten(F.transform(F.flatten(words), lambda w: F.array(w, F.upper(w), F.initcap(w)))))
 
 
