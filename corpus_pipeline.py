@@ -27,10 +27,15 @@ WORD_WITH_SPACE = r"(?:\A[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are not judged toxic."""
-    judged = toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = staged(judged.where("predicted = 1").select("doc_id"), "toxic")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that are not judged toxic.
+
+    Rows that share a doc_id are one document and go together; those without one
+    are judged text by text.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "text"))
+    judged = toxicity(docs.withColumn("doc_id", own_id), read_table(spark, tables_dir, "labels"))
+    rejected = staged(judged.where("predicted = 1").select(F.col("doc_id").alias("toxic_id")), "toxic")
+    return docs.join(rejected, own_id == F.col("toxic_id"), "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
