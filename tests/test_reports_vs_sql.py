@@ -58,6 +58,8 @@ CASES = {
     "invoice_number_gaps": (reports.invoice_number_gaps, reports_sql.INVOICE_NUMBER_GAPS),
     "delivery_drift": (reports.delivery_drift, reports_sql.DELIVERY_DRIFT),
     "similar_products": (reports.similar_products, reports_sql.SIMILAR_PRODUCTS),
+    "demand_forecast": (reports.demand_forecast, reports_sql.DEMAND_FORECAST),
+    "erase_customers": (jobs.erase_customers, reports_sql.ERASE_CUSTOMERS),
     "products_bought_together": (reports.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER),
 }
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, checks, clean, history, keys, profile, sales, star, stock_items
-from tillroll.schemas import KEY, RAW_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
+from tillroll.schemas import FACT_TABLE, KEY, RAW_COLUMNS, STAR_COLUMNS, STOCK_TABLE, TRANSACTION_COLUMNS
 from tillroll.sinks import catalog, export, jdbc, staging
 from tillroll.sources import csv_blocks, tables
 from tillroll.workspace import new_run_id, reuse, staged, work_path
@@ -27,6 +27,8 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", new_run_id(), name)
 
 
+#: The published raw lines that refreshes start from once customers have been erased.
+RAW_TABLE = "raw_lines"
 #: The published history of the stock table.
 VERSIONS_TABLE = "product_versions"
 #: The published sketches of each day's customers.
@@ -244,6 +246,53 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh_job(spark, tables.invoice_lines(spark, tables_dir), work_path(spark, "refresh"))
 
 
+def table_sizes(raw: DataFrame) -> dict[str, int]:
+    """How many rows a refresh from ``raw`` keeps in each of its tables; nothing is written."""
+    row = lambda name: F.count_distinct(F.struct(*STAR_COLUMNS[name])).alias(name)
+    distinct = [name for name in STAR_COLUMNS if name != FACT_TABLE]
+    kept = clean.clean_lines(raw).agg(F.count("*").alias("clean_lines"), F.count("*").alias(FACT_TABLE), *(row(name) for name in distinct))
+    return {RAW_TABLE: raw.count(), "quarantine": clean.rejected_lines(raw).count(), **kept.first().asDict()}
+
+
+def erase_from_tables(
+    spark: SparkSession, raw: DataFrame, customer_ids: Sequence[int], root: str, database: str | None = None
+) -> DataFrame:
+    """Refresh all tables from ``raw`` without the lines of some customers; returns each table's rows before and after.
+
+    The remaining raw lines become the table ``raw_lines``; start later refreshes
+    and erasures from it, and the customers stay away. Lines without a customer
+    and repeated lines are kept. This job never writes an erased line, so one that
+    stops leaves none behind, and running it again ends with the same tables.
+
+    Folders that earlier jobs wrote are not removed here. Those that the replaced
+    tables read until now are listed in ``replaced_folders`` of this run's folder,
+    for whoever owns the storage to remove.
+    """
+    before = table_sizes(raw)
+    run_id = new_run_id()
+    own = f"{root}/runs/{run_id}"
+    named = {name: f"{database}.{name}" if database else name for name in (RAW_TABLE, *STAR_COLUMNS)}
+    replaced = [(t, catalog.table_location(spark, name)) for t, name in named.items() if spark.catalog.tableExists(name)]
+    spark.createDataFrame(replaced, "table_name string, folder string").write.parquet(f"{own}/replaced_folders")
+
+    others = raw.where(F.col("CustomerID").isNull() | ~F.col("CustomerID").isin(list(customer_ids)))
+    location = catalog.write_version(others, f"{root}/published", RAW_TABLE, run_id)
+    run = run_cleaning(spark.read.parquet(location), f"{own}/clean_lines", f"{own}/quarantine")
+    validate_staged(run.clean, f"{own}/gate_report")
+    published = load_star(spark, run.clean, f"{root}/published", database)
+    catalog.point_table(spark, named[RAW_TABLE], location)
+
+    after = {RAW_TABLE: run.input_rows, "clean_lines": run.clean_rows, "quarantine": run.rejected_rows}
+    after |= {r.table_name: r.row_count for r in published.collect()}
+    sizes = [(name, before[name], before[name] - rows, rows) for name, rows in after.items()]
+    return spark.createDataFrame(sizes, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def erase_customers(spark: SparkSession, tables_dir: str, customer_ids: Sequence[int] = (14000,)) -> DataFrame:
+    """Erase customers from all that the refresh of a data folder keeps, see :func:`erase_from_tables`."""
+    return erase_from_tables(spark, tables.invoice_lines(spark, tables_dir), customer_ids, work_path(spark, "refresh"))
+
+
 def staging_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage clean lines as headerless CSV and read them back by position."""
     path = run_path(spark, "clean_lines_csv")

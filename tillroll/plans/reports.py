@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, checks, clean, drift, history, profile, purchases, sales, similar, star, stock_items
+from tillroll.operators import approx, checks, clean, drift, forecast, history, profile, purchases, sales, similar, star, stock_items
 from tillroll.sources import tables
 from tillroll.workspace import reuse
 
@@ -323,3 +323,8 @@ def similar_products(spark: SparkSession, tables_dir: str, min_percent: int = 80
 def order_history_pages(spark: SparkSession, tables_dir: str, page_lines: int = 1000) -> DataFrame:
     """Each customer's fact lines in order, in pages of ``page_lines``."""
     return star.order_history_pages(fact_orders(spark, tables_dir), page_lines)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product in the last 28 days of 2026, as forecast before them, and forecast for the next 28 days."""
+    return forecast.demand_forecast(clean_lines(spark, tables_dir))

@@ -686,3 +686,40 @@ SELECT last_day, days, count(DISTINCT CustomerID)::DOUBLE AS customers
 FROM periods JOIN daily ON day BETWEEN last_day - (days - 1) AND last_day
 GROUP BY last_day, days
 """
+
+# Weights and periods as in the forecast: 0.85 a period of 28 days, scaled to the three latest known periods.
+DEMAND_FORECAST = f"""
+WITH {CLEAN_LINES}, periods AS (
+  SELECT StockCode, date_diff('day', CAST(InvoiceDate AS DATE), DATE '2026-12-31') // 28 AS period, sum(Quantity)::BIGINT AS units
+  FROM clean WHERE Quantity > 0 AND InvoiceNo NOT LIKE 'C%' AND InvoiceDate < TIMESTAMP '2027-01-01' GROUP BY ALL
+), levels AS (
+  SELECT StockCode, k, coalesce(sum(units) FILTER (period = k), 0)::BIGINT AS units,
+         coalesce(sum(units * pow(0.85, period - k)) FILTER (period >= k), 0) * 0.15 AS level
+  FROM periods CROSS JOIN range(5) t(k) GROUP BY ALL
+), fits AS (
+  SELECT a.k, sum(b.level * a.units) AS fit, sum(b.level * b.level) AS size
+  FROM levels a JOIN levels b ON a.StockCode = b.StockCode AND b.k = a.k + 1 GROUP BY a.k
+), scales AS (
+  SELECT coalesce(sum(fit) FILTER (k < 3) / nullif(sum(size) FILTER (k < 3), 0), 1) AS now,
+         coalesce(sum(fit) FILTER (k > 0) / nullif(sum(size) FILTER (k > 0), 0), 1) AS before
+  FROM fits
+)
+SELECT a.StockCode, a.units AS actual, b.level * before AS backtest, a.level * now AS forecast
+FROM levels a JOIN levels b ON a.StockCode = b.StockCode AND a.k = 0 AND b.k = 1 CROSS JOIN scales
+"""
+
+_ERASED = "count(*), count(*) FILTER (CustomerID = 14000)"
+_ONLY_ERASED = "count(*), count(*) FILTER (others = 0) FROM (SELECT count(*) FILTER (CustomerID <> 14000) AS others FROM clean GROUP BY"
+
+# A line's key holds its customer, so erasing one customer changes no other line.
+ERASE_CUSTOMERS = f"""
+WITH {CLEAN_LINES}, sizes(table_name, rows_before, rows_removed) AS (
+  SELECT 'raw_lines', {_ERASED} FROM invoice_lines
+  UNION ALL SELECT 'clean_lines', {_ERASED} FROM clean
+  UNION ALL SELECT 'quarantine', {_ERASED} FROM normalised WHERE NOT ({' AND '.join(f'{k} IS NOT NULL' for k in _KEY)})
+  UNION ALL SELECT 'orders_table', {_ERASED} FROM clean
+  UNION ALL SELECT 'stock_table', {_ONLY_ERASED} StockCode, Description, UnitPrice)
+  UNION ALL SELECT 'customers_table', {_ONLY_ERASED} CustomerID, Country)
+)
+SELECT *, rows_before - rows_removed AS rows_after FROM sizes
+"""
