@@ -31,6 +31,23 @@ def test_keys_equal_a_search_over_all_column_sets(spark, seed, monkeypatch):
     assert len(found) == len(set(found)) and set(found) == brute_keys(rows, table.columns)
 
 
+def test_sets_found_by_hash_agree_as_in_group_by(spark):
+    rows = [(None, 1, 0.0), (1, None, -0.0), (2, 2, float("nan")), (3, 2, float("nan"))]
+    table = spark.createDataFrame(rows, "a int, b int, c double")
+    sets = [s for size in (1, 2, 3) for s in combinations(table.columns, size)]
+    assert keys.repeated_sets_by_hash(table, sets) == {("b",), ("c",), ("b", "c")} == keys.repeated_sets(table, sets)
+
+
+def test_counting_a_key_shuffles_hashes_only(spark, monkeypatch):
+    counted = []
+    exact = keys.repeated_sets
+    monkeypatch.setattr(keys, "repeated_sets", lambda rows, sets: counted.append(rows.count() if sets else 0) or exact(rows, sets))
+    table = spark.range(20_000).selectExpr("id div 2 as a", "id % 2 as b", "if(id = 7, 5, id) as c").checkpoint()
+    # two odd rows share their c, so only a tells them apart
+    assert set(keys.smallest_keys(table)) == {("a", "b"), ("a", "c")}
+    assert max(counted) < 5_000
+
+
 def test_keys_of_tiny_and_repeated_tables(spark):
     table = spark.createDataFrame([(1, None), (1, None)], "a int, b int")
     assert keys.smallest_keys(table) == []
