@@ -120,3 +120,16 @@ def test_null_rows_keep_only_nulls(spark):
     df = raw(spark, [line(cust=None), line(n=3), line(price=float("nan"), n=4)])
     assert [r["src_line"] for r in profile.null_rows(df, "CustomerID").collect()] == [2]
     assert profile.null_rows(df, "UnitPrice").count() == 0
+
+
+def test_accounting_counts_each_line_number_once_and_combines_them_before_the_shuffle(spark):
+    numbers = [-1, 0, 1, 2, 63, 64, 65, 65, 4_000_000_000]
+    df = raw(spark, [line(n=n) for n in numbers] + [line(n=2, cust=None), line(n=7, src="b.csv", cust=None)])
+    out = profile.clean_accounting(df)
+    rows = {r["src_file"]: r for r in out.collect()}
+    a, b = rows["store-000/2026-01-02.csv"], rows["b.csv"]
+    assert (a["raw_rows"], a["distinct_lines"], a["rejected_rows"], a["kept_rows"], a["first_keys"]) == (10, 8, 1, 9, 1)
+    assert (b["raw_rows"], b["distinct_lines"], b["rejected_rows"], b["kept_rows"], b["first_keys"]) == (1, 1, 1, 0, 0)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # no aggregate keeps one group for each single line
+    assert not [p for p in plan.splitlines() if "Aggregate(keys=[" in p and "src_line#" in p.split("functions=")[0] and "shiftright" not in p]
