@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import compare
+from tillroll.operators import star
 from tillroll.plans import reports
 
 
@@ -61,3 +62,15 @@ def test_price_quantiles_within_rank_bound(spark):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_the_customers_of_a_large_account_are_joined_without_an_aggregate_below(spark):
+    fact = spark.range(50).selectExpr(
+        "cast(id as string) as InvoiceNo", "'10001' as StockCode", "1 as Quantity",
+        "timestamp_ntz'2026-01-02 10:00' as InvoiceDate", "if(id < 40, 1, cast(id as int)) as CustomerID",
+    )
+    customers = spark.createDataFrame([(1, "France"), (1, "Belgium"), (41, None)], "CustomerID int, Country string")
+    out = star.orders_with_customer(fact, customers)
+    assert "Aggregate" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["CustomerID"], r["Country"]) for r in out.collect() if r["Country"]) == [(1, "Belgium")] * 40
+    assert out.count() == 50
