@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import compare
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, profile
@@ -133,3 +134,25 @@ def test_accounting_counts_each_line_number_once_and_combines_them_before_the_sh
     plan = out._jdf.queryExecution().executedPlan().toString()
     # no aggregate keeps one group for each single line
     assert not [p for p in plan.splitlines() if "Aggregate(keys=[" in p and "src_line#" in p.split("functions=")[0] and "shiftright" not in p]
+
+
+def test_only_lines_of_repeated_keys_are_shuffled(spark):
+    # made-up lines: one key in ten occurs twice, and one occurs 500 times
+    lines = spark.range(4000).selectExpr(
+        "CASE WHEN id < 500 THEN 'hot' ELSE concat('i', id % 3650) END AS InvoiceNo", "'A' AS StockCode", "1 AS Quantity",
+        "TIMESTAMP_NTZ'2027-01-02 03:04:05' AS InvoiceDate", "7 AS CustomerID",
+        "CASE WHEN id % 7 > 0 THEN concat('d', id % 11) END AS Description", "id / 8D AS UnitPrice", "'X' AS Country",
+    )
+    got = clean.dedup_rare_repeats(lines, rows_as="n")
+    want = clean.dedup_first(lines, rows_as="n")
+    assert compare.diff(got.select(*want.columns).collect(), want.collect()) == ""
+    assert got.agg(F.sum("n")).first()[0] == 4000
+    passed = []
+    first = clean.dedup_first
+    clean.dedup_first = lambda some, *args, **named: passed.append(some.count()) or first(some, *args, **named)
+    try:
+        clean.dedup_rare_repeats(lines)
+    finally:
+        clean.dedup_first = first
+    repeated = want.where("n > 1").agg(F.sum("n")).first()[0]
+    assert repeated <= passed[0] < repeated + 50
