@@ -156,3 +156,11 @@ def test_only_lines_of_repeated_keys_are_shuffled(spark):
         clean.dedup_first = first
     repeated = want.where("n > 1").agg(F.sum("n")).first()[0]
     assert repeated <= passed[0] < repeated + 50
+
+
+def test_a_large_table_is_cleaned_to_the_same_lines_with_less_shuffled(spark):
+    rows = [line(n=1), line(desc="CUP", n=2), line(code=" 10001 ", desc=None, n=3), line(cust=None, n=4)]
+    lines = raw(spark, rows + [line(inv=f"6{k:05}", n=k) for k in range(50)])
+    got = clean.clean_large_table(lines)
+    want = clean.clean_lines(lines).collect()
+    assert len(want) == 51 and compare.diff(got.collect(), want) == ""
