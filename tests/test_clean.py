@@ -7,7 +7,8 @@ import compare
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, profile
-from tillroll.schemas import RAW_SCHEMA
+from tillroll.plans import jobs
+from tillroll.schemas import RAW_SCHEMA, TRANSACTION_COLUMNS
 
 NOW = "1/2/2026 10:00"
 
@@ -164,3 +165,21 @@ def test_a_large_table_is_cleaned_to_the_same_lines_with_less_shuffled(spark):
     got = clean.clean_large_table(lines)
     want = clean.clean_lines(lines).collect()
     assert len(want) == 51 and compare.diff(got.collect(), want) == ""
+
+
+def test_checked_lines_are_the_kept_and_the_rejected_ones(spark):
+    rows = [line(n=1), line(inv=" \t", n=2), line(date="soon", n=3), line(cust=None, n=4), line(code="\r10 \n", desc="", n=5), line(desc="!x\t", n=6)]
+    lines = raw(spark, rows)
+    checked = clean.checked_lines(lines)
+    kept = checked.where("NOT rejected").select(*TRANSACTION_COLUMNS)
+    assert compare.diff(kept.collect(), clean.kept_lines(lines).select(*TRANSACTION_COLUMNS).collect()) == ""
+    rejected = checked.where("rejected").select("delivered.*", clean.missing_key_columns().alias("reasons"))
+    assert rejected.count() == 3 and compare.diff(rejected.collect(), clean.rejected_lines(lines).collect()) == ""
+
+
+def test_cleaning_parses_every_date_once(spark, scratch_dir, monkeypatch):
+    parsed = []
+    parse = clean.from_prefix
+    monkeypatch.setattr(clean, "from_prefix", lambda prefix: parsed.append(prefix) or parse(prefix))
+    run = jobs.run_cleaning(raw(spark, [line(n=1), line(date="soon", n=2)]), f"{scratch_dir}/clean", f"{scratch_dir}/rejected")
+    assert (run.clean_rows, run.rejected_rows, len(parsed)) == (1, 1, 1)
