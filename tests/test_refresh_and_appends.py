@@ -106,3 +106,14 @@ def test_a_repeated_batch_never_hides_served_rows(spark, scratch_dir):
         seen.append(spark.table(name).count())
     catalog.append_rows(spark, stock, name, "batch-1")
     assert seen == [2, 2] and spark.table(name).count() == 3
+
+
+def test_merging_shuffles_only_published_lines_that_the_archives_may_hold(spark, scratch_dir, monkeypatch):
+    folder = compare.tables_dir("odd")
+    jobs.star_load(spark, folder)
+    compared = []
+    missing = landing.missing_rows
+    monkeypatch.setattr(landing, "missing_rows", lambda rows, table: compared.append((rows, table)) or missing(rows, table))
+    landing.merge_archives(spark, tables.landing_archives(spark, folder).limit(1), scratch_dir)
+    keys = [(rows.count(), table.count()) for rows, table in compared if rows.columns == list(KEY)]
+    assert len(keys) == 1 and keys[0][1] <= keys[0][0]

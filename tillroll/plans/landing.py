@@ -85,12 +85,17 @@ def merge_archives(spark: SparkSession, archives_df: DataFrame, root: str) -> Da
     lines = jobs.run_cleaning(accepted, f"{own}/clean_lines", f"{own}/quarantine").clean
     jobs.validate_staged(lines, f"{own}/gate_report")
 
-    new_keys = staged(missing_rows(star.fact_orders(lines), spark.table(FACT_TABLE)), "new-keys")
+    facts = star.fact_orders(lines)
+    # most published lines have no key of these archives; those are left out before anything is shuffled
+    slots = staged(clean.marked_slots(facts.select(F.xxhash64(*KEY).alias("hash"))), "delivered-keys")
+    published = clean.with_mark(spark.table(FACT_TABLE), slots).where("marked")
+    new_keys = staged(missing_rows(facts, published), "new-keys")
     new = star.star_tables(lines.join(new_keys, list(KEY), "left_semi"))
     gained = []
     for name in (STOCK_TABLE, CUSTOMERS_TABLE, FACT_TABLE):
         before = spark.table(name).count()
-        added = staged(missing_rows(new[name], spark.table(name)), "new-rows")
+        # an order line is its key
+        added = new_keys if name == FACT_TABLE else staged(missing_rows(new[name], spark.table(name)), "new-rows")
         catalog.append_rows(spark, added, name, part=f"merge-{run_id}")
         gained.append((name, before, added.count(), spark.table(name).count()))
     return spark.createDataFrame(gained, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
